@@ -63,10 +63,11 @@ def box_stats(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5)
 
     ``q1, median, q3``; ``whisker_low``/``whisker_high``, the most extreme values inside
     ``whisker * IQR`` of the quartiles; ``n_outliers`` outside them; ``n`` non-null values.
+    A group whose values are all null appears with ``n = 0`` and null statistics.
     """
     if not keys:
         return box_stats(df.withColumn("_all", F.lit(0)), ["_all"], value, whisker).drop("_all")
-    hist = value_histogram(df, keys, value)
+    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("freq"))
     quart = hist.groupBy(*keys).agg(_percentiles(value, QUARTILES).alias("_qs"))
     quart = quart.select(*keys, F.col("_qs")[0].alias("q1"), F.col("_qs")[1].alias("median"),
                          F.col("_qs")[2].alias("q3"))
@@ -75,13 +76,13 @@ def box_stats(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5)
                   .withColumn("_hi", F.col("q3") + F.lit(whisker) * iqr))
     joined = hist.join(quart, keys, "inner")
     v = F.col(value).cast("double")
-    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
+    outside = (v < F.col("_lo")) | (v > F.col("_hi"))
     return joined.groupBy(*keys).agg(
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("whisker_high"),
-        F.sum(F.when(~inside, F.col("freq")).otherwise(0)).cast("long").alias("n_outliers"),
-        F.sum("freq").cast("long").alias("n"),
+        F.coalesce(F.sum(F.when(outside, F.col("freq"))), F.lit(0)).cast("long").alias("n_outliers"),
+        F.coalesce(F.sum(F.when(v.isNotNull(), F.col("freq"))), F.lit(0)).cast("long").alias("n"),
     )
 
 
