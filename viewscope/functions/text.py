@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Maximal runs of Unicode letters, digits and underscores.  The (?U) flag makes \w
-# Unicode-aware in Java regular expressions, so Cyrillic words are kept whole.
-WORD_RUN = r"(?U)\w+"
+# Word characters: Unicode letters, numbers and the underscore.  The class is spelled out
+# rather than written \w, whose Unicode form in Java also takes combining marks,
+# connector punctuation and the zero-width joiner found inside emoji sequences.
+WORD_CLASS = r"\p{L}\p{N}_"
+
+# Maximal runs of word characters; Cyrillic and Latin words are kept whole.
+WORD_RUN = rf"[{WORD_CLASS}]+"
 
 # Pre-tokenisation of history text: maximal runs of word characters, or maximal runs of
-# other non-space characters.
-WORD_OR_PUNCT_RUN = r"(?U)\w+|[^\w\s]+"
+# other non-space characters ((?U) makes \s Unicode white space).
+WORD_OR_PUNCT_RUN = rf"(?U)[{WORD_CLASS}]+|[^{WORD_CLASS}\s]+"
 
 
 def _c(col: Column | str) -> Column:
