@@ -1,0 +1,234 @@
+"""Boosted-tree demographic models on the per-viewer feature table.
+
+* ``CategoryCodes``: the 15 text features become category indices fitted on training
+  viewers.  Each column keeps its most frequent values (at least ``min_count``
+  occurrences, at most ``max_levels``); rare and unseen values share one extra index, so
+  the model never meets an index it was not trained on.  The indices carry nominal
+  metadata, so the trees split them as categories.
+* ``fit_gbt``: Spark's gradient-boosted trees, binary, or one-vs-rest for several classes.
+* ``truncated_margins``: the margin of a fitted ensemble cut to its first ``m`` trees,
+  for several ``m`` at once.  With no subsampling, a model boosted for ``m`` iterations
+  equals the first ``m`` trees of a longer run with the same settings, so one fit per
+  (fold, learning rate, depth) scores every iteration count of a grid exactly.
+* ``grid_search``: k-fold cross-validated accuracy of every grid point, fits running in
+  parallel threads, each a distributed Spark job.
+"""
+
+from __future__ import annotations
+
+import itertools
+import math
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, OneVsRest, OneVsRestModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from viewscope.operators.viewer_features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+
+OTHER = "__other__"
+TREE_CHUNK = 50
+
+
+@dataclass
+class CategoryCodes:
+    """Fitted value -> index tables of the categorical feature columns."""
+
+    levels: dict[str, list[str]]
+
+    @staticmethod
+    def fit(train: DataFrame, columns: list[str] | None = None, max_levels: int = 31,
+            min_count: int = 2) -> "CategoryCodes":
+        columns = columns or CATEGORICAL_FEATURES
+        long = train.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
+        ])).alias("kv")).select("kv.*").where(F.col("value").isNotNull())
+        counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
+        w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value"))
+        kept = counts.withColumn("r", F.row_number().over(w)).where(F.col("r") <= max_levels)
+        levels: dict[str, list[str]] = {c: [] for c in columns}
+        for row in kept.orderBy("column_name", "r").collect():
+            levels[row.column_name].append(row.value)
+        return CategoryCodes(levels)
+
+    def table(self, spark) -> DataFrame:
+        rows = [(c, v, i) for c, vals in self.levels.items() for i, v in enumerate(vals)]
+        rows += [(c, OTHER, len(vals)) for c, vals in self.levels.items()]
+        return spark.createDataFrame(rows, "column_name string, value string, code int")
+
+    @staticmethod
+    def from_table(table: DataFrame) -> "CategoryCodes":
+        levels: dict[str, list[str]] = {}
+        for r in table.orderBy("column_name", "code").collect():
+            if r.value != OTHER:
+                levels.setdefault(r.column_name, []).append(r.value)
+            else:
+                levels.setdefault(r.column_name, [])
+        return CategoryCodes(levels)
+
+    def code(self, c: str) -> Column:
+        vals = self.levels[c]
+        other = len(vals)
+        if vals:
+            mapping = F.create_map(*itertools.chain.from_iterable((F.lit(v), F.lit(i)) for i, v in enumerate(vals)))
+            idx = F.coalesce(F.element_at(mapping, F.col(c).cast("string")), F.lit(other))
+        else:
+            idx = F.lit(other)
+        meta = {"ml_attr": {"type": "nominal", "name": f"{c}_code", "num_vals": other + 1}}
+        return idx.cast("double").alias(f"{c}_code", metadata=meta)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return df.select("*", *[self.code(c) for c in self.levels])
+
+    @property
+    def bins(self) -> int:
+        return max([32] + [len(v) + 1 for v in self.levels.values()])
+
+
+def feature_columns(codes: CategoryCodes) -> list[str]:
+    return [f"{c}_code" for c in codes.levels] + NUMERIC_FEATURES
+
+
+def assemble(df: DataFrame, codes: CategoryCodes) -> DataFrame:
+    coded = codes.transform(df)
+    for c in NUMERIC_FEATURES:
+        coded = coded.withColumn(c, F.col(c).cast("double"))
+    return VectorAssembler(inputCols=feature_columns(codes), outputCol="features",
+                           handleInvalid="keep").transform(coded)
+
+
+def gbt(iterations: int, rate: float, depth: int, bins: int, weighted: bool, seed: int = 42) -> GBTClassifier:
+    est = GBTClassifier(labelCol="label", featuresCol="features", maxIter=iterations, stepSize=rate,
+                        maxDepth=depth, maxBins=bins, seed=seed, subsamplingRate=1.0,
+                        featureSubsetStrategy="all")
+    if weighted:
+        est.setWeightCol("weight")
+    return est
+
+
+def fit_gbt(data: DataFrame, iterations: int, rate: float, depth: int, bins: int,
+            classes: int, weighted: bool):
+    """Binary GBT for two classes, one-vs-rest GBTs otherwise."""
+    est = gbt(iterations, rate, depth, bins, weighted)
+    if classes <= 2:
+        return est.fit(data)
+    ovr = OneVsRest(classifier=est, labelCol="label", featuresCol="features", parallelism=classes)
+    if weighted:
+        ovr.setWeightCol("weight")
+    return ovr.fit(data)
+
+
+def members(model) -> list[GBTClassificationModel]:
+    """The binary ensembles of a model: itself, or one per class for one-vs-rest."""
+    return list(model.models) if isinstance(model, OneVsRestModel) else [model]
+
+
+def truncated_margins(model, df: DataFrame, key: str, cuts: list[int]) -> DataFrame:
+    """``key, cut, margins``: per member ensemble, the margin of its first ``cut`` trees.
+
+    Trees are evaluated in chunks of ``TREE_CHUNK``; each chunk is one projection of the
+    key and per-tree predictions, and the chunks' partial sums are combined per key.
+    """
+    parts = []
+    base = df.select(key, "features")
+    for k, member in enumerate(members(model)):
+        trees, weights = member.trees, member.treeWeights
+        for start in range(0, len(trees), TREE_CHUNK):
+            cur = base
+            names = []
+            for i in range(start, min(start + TREE_CHUNK, len(trees))):
+                t = trees[i].copy()
+                t.setPredictionCol(f"_t{i}")
+                cur = t.transform(cur)
+                names.append((i, f"_t{i}"))
+            vals = F.array(*[F.col(n) * F.lit(weights[i]) for i, n in names])
+            parts.append(cur.select(key, F.lit(k).alias("member"), F.lit(start).alias("start"), vals.alias("v")))
+    allp = reduce(DataFrame.unionByName, parts)
+    sums = []
+    for cut in cuts:
+        upto = F.aggregate(F.slice("v", 1, F.greatest(F.lit(0), F.least(F.size("v"), F.lit(cut) - F.col("start")))),
+                           F.lit(0.0), lambda a, x: a + x)
+        sums.append(F.sum(F.when(F.col("start") < cut, upto).otherwise(0.0)).alias(f"c{cut}"))
+    per_member = allp.groupBy(key, "member").agg(*sums)
+    long = per_member.select(key, "member", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("cut"), F.col(f"c{c}").alias("m")) for c in cuts])).alias("e")).select(
+        key, "member", "e.cut", "e.m")
+    return long.groupBy(key, "cut").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("member", "m"))), lambda e: e["m"]).alias("margins"))
+
+
+def margin_prediction(margins: Column) -> Column:
+    """Class of the margins: ``m > 0`` for one binary ensemble, argmax for one-vs-rest."""
+    arg = F.array_position(margins, F.array_max(margins)) - 1
+    return F.when(F.size(margins) == 1, (margins[0] > 0).cast("double")).otherwise(arg.cast("double"))
+
+
+def margin_probabilities(margins: Column) -> Column:
+    """Class probabilities from margins: the binary logistic ``1 / (1 + exp(-2m))``, or for
+    one-vs-rest each member's logistic score normalised to sum to one."""
+    sig = F.transform(margins, lambda m: 1.0 / (1.0 + F.exp(-2.0 * m)))
+    total = F.aggregate(sig, F.lit(0.0), lambda a, x: a + x)
+    binary = F.array(1.0 - sig[0], sig[0])
+    return F.when(F.size(margins) == 1, binary).otherwise(F.transform(sig, lambda s: s / total))
+
+
+@dataclass
+class GridResult:
+    iterations: int
+    learning_rate: float
+    depth: int
+    mean_accuracy: float
+
+
+def grid_search(data: DataFrame, grid: dict, folds: int, bins: int, classes: int, weighted: bool,
+                key: str = "viewer_uid", parallelism: int = 8) -> list[GridResult]:
+    """Mean k-fold accuracy of every (iterations, learning_rate, depth) of ``grid``.
+
+    ``data`` holds ``key, features, label, fold`` (and ``weight`` when weighted).
+    """
+    cuts = sorted(grid["iterations"])
+    jobs = [(f, rate, depth) for f in range(folds) for rate in grid["learning_rate"] for depth in grid["depth"]]
+
+    def run(job):
+        f, rate, depth = job
+        train = data.where(F.col("fold") != f)
+        valid = data.where(F.col("fold") == f)
+        model = fit_gbt(train, cuts[-1], rate, depth, bins, classes, weighted)
+        marg = truncated_margins(model, valid, key, cuts)
+        scored = marg.join(valid.select(key, "label"), key)
+        acc = scored.groupBy("cut").agg(F.avg((margin_prediction(F.col("margins")) == F.col("label"))
+                                              .cast("double")).alias("a")).collect()
+        return [(f, rate, depth, r.cut, r.a) for r in acc]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = [r for out in pool.map(run, jobs) for r in out]
+    results = []
+    for rate, depth, it in itertools.product(grid["learning_rate"], grid["depth"], grid["iterations"]):
+        accs = [a for (f, r, d, c, a) in rows if r == rate and d == depth and c == it]
+        results.append(GridResult(it, rate, depth, sum(accs) / len(accs) if accs else float("nan")))
+    return results
+
+
+def best(results: list[GridResult]) -> GridResult:
+    """Highest mean accuracy; ties go to the earlier grid point."""
+    return max(results, key=lambda r: (r.mean_accuracy if not math.isnan(r.mean_accuracy) else -1.0))
+
+
+def importances(model, names: list[str]) -> list[tuple[str, float]]:
+    """Feature importances summed per source column, averaged over one-vs-rest members,
+    normalised to sum to one."""
+    total = [0.0] * len(names)
+    ms = members(model)
+    for m in ms:
+        imp = m.featureImportances.toArray()
+        for i in range(len(names)):
+            total[i] += float(imp[i]) / len(ms)
+    s = sum(total)
+    return [(n, (v / s) if s > 0 else 1.0 / len(names)) for n, v in zip(names, total)]
+
+
+def load_model(path: str, classes: int):
+    return GBTClassificationModel.load(path) if classes <= 2 else OneVsRestModel.load(path)
