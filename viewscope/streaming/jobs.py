@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 from viewscope.functions import timecols as tc
 from viewscope.operators.events import EVENT_COLUMNS
 from viewscope.operators.localize import with_offsets
+from viewscope.plans.common import with_events_sql
+from viewscope.plans.reports import SHARED_ACCOUNTS_SQL
+from viewscope.plans.staging import INGEST_WATCH_LOG_SQL
 from viewscope.session import app_folder
 from viewscope.sources.tables import WATCH_EVENTS, read_table
 
@@ -158,3 +161,12 @@ def stream_viewer_daily_activity(spark: SparkSession, data_dir: str) -> DataFram
     """Plays and watch time per viewer and day, maintained from the arriving log."""
     updates = run_daily_activity(spark, data_dir, state_folder(spark, "daily", data_dir))
     return latest_daily_rows(spark.read.parquet(updates))
+
+
+# The streams end at the batch results: the same reference SQL states them.
+STREAM_INGEST_WATCH_LOG_SQL = INGEST_WATCH_LOG_SQL
+STREAM_SHARED_ACCOUNTS_SQL = SHARED_ACCOUNTS_SQL
+STREAM_VIEWER_DAILY_ACTIVITY_SQL = with_events_sql("""
+SELECT viewer_uid, CAST(event_timestamp AS DATE) AS date, count(*) AS n_events,
+       CAST(coalesce(sum(total_watchtime), 0) AS BIGINT) AS total_watchtime
+FROM events GROUP BY ALL""")
