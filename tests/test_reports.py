@@ -38,6 +38,8 @@ CASES = [
     (R.segment_dashboard, R.SEGMENT_DASHBOARD_SQL),
     (R.author_audience_profile, R.AUTHOR_AUDIENCE_PROFILE_SQL),
     (R.category_audience_profile, R.CATEGORY_AUDIENCE_PROFILE_SQL),
+    (R.watch_percent_box_by_sex, R.WATCH_PERCENT_BOX_BY_SEX_SQL),
+    (R.categories_per_viewer_histogram, R.CATEGORIES_PER_VIEWER_HISTOGRAM_SQL),
 ]
 
 

@@ -88,6 +88,17 @@ class CategoryCodes:
         return max([32] + [len(v) + 1 for v in self.levels.values()])
 
 
+def right_sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """``df`` in ``ceil(rows / rows_per_partition)`` partitions.
+
+    Boosting runs several small jobs per iteration; on a small feature table the task
+    overhead of many near-empty partitions dominates, on a large one the partitions
+    still spread across the cluster.
+    """
+    n = df.count()
+    return df.repartition(max(1, math.ceil(n / rows_per_partition)))
+
+
 def feature_columns(codes: CategoryCodes) -> list[str]:
     return [f"{c}_code" for c in codes.levels] + NUMERIC_FEATURES
 

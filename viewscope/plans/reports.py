@@ -14,7 +14,8 @@ from viewscope.operators import profiling as P
 from viewscope.operators import stats
 from viewscope.operators.events import (distinct_targets, distinct_videos, labelled_log,
                                         valid_events, with_videos)
-from viewscope.operators.localize import localize, with_offsets
+from viewscope.operators.localize import with_offsets
+from viewscope.operators.viewer_features import category_profile
 from viewscope.plans.common import inputs, with_events_sql
 from viewscope.sources.tables import SCHEMAS, table_path
 
@@ -552,3 +553,40 @@ def approx_viewers_per_category(spark: SparkSession, data_dir: str) -> DataFrame
     ev = ev.where(F.col("category").isNotNull())
     return ev.groupBy("category").agg(F.count(F.lit(1)).alias("n_events"),
                                       F.approx_count_distinct("viewer_uid", 0.02).alias("n_viewers_estimate"))
+
+
+def watch_percent_box_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of the watched percent of valid labelled plays, by sex."""
+    lab = _labelled(spark, data_dir)
+    pct = lab.withColumn("watch_percent", tc.watch_percent("total_watchtime", "duration"))
+    valid = pct.where((F.col("duration") > 0) & F.col("watch_percent").isNotNull()
+                      & (F.col("watch_percent") <= 100))
+    out = stats.box_stats(valid, ["sex"], "watch_percent")
+    return out.select("sex", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers", "n")
+
+
+WATCH_PERCENT_BOX_BY_SEX_SQL = with_events_sql("""
+, p AS (SELECT sex, 100.0 * total_watchtime / duration AS watch_percent FROM lab
+        WHERE duration > 0 AND total_watchtime IS NOT NULL AND 100.0 * total_watchtime / duration <= 100)
+""" + _box_sql("sex", "p", "watch_percent"))
+
+
+def categories_per_viewer_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty equal-width bins of how many categories each labelled viewer plays (an
+    unknown category counts as one more), empty bins included."""
+    lab = _labelled(spark, data_dir)
+    per = category_profile(lab).select("viewer_uid", "categories_per_viewer")
+    out = P.equal_width_bins(per, "categories_per_viewer", 30)
+    return out.select(F.col("bin").cast("int"), "lower", "upper", F.col("n").alias("n_viewers"))
+
+
+CATEGORIES_PER_VIEWER_HISTOGRAM_SQL = with_events_sql("""
+, pv AS (SELECT viewer_uid, count(DISTINCT category) + max(CASE WHEN category IS NULL THEN 1 ELSE 0 END) AS c
+         FROM lab GROUP BY viewer_uid),
+b AS (SELECT CAST(min(c) AS DOUBLE) AS lo, CAST(max(c) AS DOUBLE) AS hi FROM pv),
+g AS (SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * ((hi - lo) / 30) AS lower, lo + i * ((hi - lo) / 30) AS upper,
+             lo, hi FROM b, range(1, 31) r(i))
+SELECT bin, lower, upper,
+       (SELECT count(*) FROM pv WHERE (g.hi = g.lo AND g.bin = 1)
+            OR (g.hi > g.lo AND pv.c >= g.lower AND (pv.c < g.upper OR (g.bin = 30 AND pv.c = g.hi)))) AS n_viewers
+FROM g""")
