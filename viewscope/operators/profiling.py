@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewscope.operators.stats import percentiles
 from viewscope.operators.windows import top_k_per_key
 
 
@@ -126,9 +127,9 @@ def top_k_by_segment(df: DataFrame, segments: list[str], key: str, value: str, k
                   .where(F.col("segment").isNotNull())
                   .groupBy("segment_type", "segment", key).agg(F.sum(total).alias(total)))
     rolled = rolled.withColumn("_seg", F.concat_ws("\u0001", "segment_type", "segment"))
-    ranked = top_k_per_key(rolled, "_seg", key, k, [F.col(total).desc_nulls_last(), F.col(key).asc()])
-    return (ranked.join(rolled.select("_seg", "segment_type", "segment", key, total), ["_seg", key])
-                  .select("segment_type", "segment", "rank", key, total))
+    ranked = top_k_per_key(rolled, "_seg", key, k, [F.col(total).desc_nulls_last(), F.col(key).asc()],
+                           carry=["segment_type", "segment", total])
+    return ranked.select("segment_type", "segment", "rank", key, total)
 
 
 def equal_width_bins(values: DataFrame, value: str, bins: int) -> DataFrame:
@@ -203,3 +204,21 @@ def gaussian_density(values: DataFrame, value: str, points: int = 200,
         lambda acc, e: acc + e["c"] * F.exp(-F.pow((F.col("x") - e["a"]) / F.lit(h), 2) / 2))
     norm = n * h * math.sqrt(2 * math.pi)
     return grid.select("point", "x", (kernel_sum / F.lit(norm)).alias("density"))
+
+
+def filter_segment(df: DataFrame, **equals) -> DataFrame:
+    """Rows whose columns equal the given values, e.g. ``filter_segment(df, sex="male")``."""
+    cond = F.lit(True)
+    for c, v in equals.items():
+        cond = cond & (F.col(c) == F.lit(v))
+    return df.where(cond)
+
+
+def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a top-n, not a full sort)."""
+    return df.orderBy(*order).limit(n)
+
+
+def median_by(df: DataFrame, keys: list[str], value: str, alias: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group, from the value histogram."""
+    return percentiles(df, keys, value, [0.5], prefix="_m").select(*keys, F.col("_m0").alias(alias))

@@ -50,15 +50,16 @@ def first_row_per_key(df: DataFrame, key: str, order: str, columns: list[str]) -
 
 
 def top_k_per_key(counts: DataFrame, key: str, item: str, k: int,
-                  order: list[Column]) -> DataFrame:
-    """``key, rank, item`` for ranks 1..k, ``counts`` holding one row per (key, item).
+                  order: list[Column], carry: list[str] | None = None) -> DataFrame:
+    """``key, rank, item`` (plus ``carry`` columns) for ranks 1..k, ``counts`` holding one
+    row per (key, item).
 
     Spark plans ``row_number() <= k`` with a per-partition group limit ahead of the
     shuffle, so at most ``k`` rows per key and map task are exchanged.
     """
     w = Window.partitionBy(key).orderBy(*order)
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(key, "rank", item)
+    return ranked.select(key, "rank", item, *(carry or []))
 
 
 def spread_ranks(ranked: DataFrame, key: str, item: str, k: int, prefix: str,
