@@ -27,7 +27,9 @@ def _c(col: Column | str) -> Column:
 def parse_wall_clock(text: Column | str) -> Column:
     """Wall clock written in ``text`` as TIMESTAMP_NTZ; null when it is not a real date-time."""
     text = _c(text)
-    part = [F.regexp_extract(text, WALL_CLOCK_PATTERN, i).try_cast("int") for i in range(1, 7)]
+    # Once the pattern matched, the fields sit at fixed positions.
+    part = [F.substring(text, pos, size).try_cast("int")
+            for pos, size in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(
         text.rlike(WALL_CLOCK_PATTERN),
         F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5]),
