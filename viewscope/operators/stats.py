@@ -1,19 +1,71 @@
 """Exact order statistics, box-plot summaries, descriptive statistics and modes.
 
-Exact percentiles are computed from a value histogram: rows are first reduced to
-``(group, value) -> count`` with a map-side partial aggregate, and ``percentile`` then
-runs on the histogram with the counts as frequencies.  The reduction makes the shuffle
-proportional to the number of distinct values, not to the number of rows, and a group
-that holds a third of the log costs no more than a small one.  Percentiles interpolate
-linearly between order statistics (1, 2, 4, 8, 16, 100 give 2.5 and 14 for the quartiles).
+Exact percentiles of integral columns (seconds, ages, counts) are computed from a value
+histogram: rows are first reduced to ``(group, value) -> count`` with a map-side partial
+aggregate, and ``percentile`` then runs on the histogram with the counts as frequencies.
+The shuffle is proportional to the number of distinct values, not to the number of rows,
+and a group that holds a third of the log costs no more than a small one.
+
+Fractional columns can have about one distinct value per row, so they take a sort-based
+path: rows are range-partitioned on (group, value), each partition is sorted, a row's
+rank is its partition's offset within the group plus its position in the partition, and
+only the order statistics the percentiles need are picked out.  No task holds more than
+one range partition.  Percentiles interpolate linearly between order statistics
+(1, 2, 4, 8, 16, 100 give 2.5 and 14 for the quartiles).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewscope.session import checkpoint_root
+
 QUARTILES = [0.25, 0.5, 0.75]
+ROWS_PER_RANGE = 1_000_000
+INTEGRAL = ("long", "integer", "short", "byte")
+
+
+def is_integral(df: DataFrame, value: str) -> bool:
+    return df.schema[value].dataType.typeName() in INTEGRAL
+
+
+def ranked_percentiles(df: DataFrame, keys: list[str], value: str, qs: list[float],
+                       rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """``keys + [_p0, _p1, ...]``: exact percentiles by range partitioning (any value type).
+
+    ``keys`` must not be empty.
+    """
+    checkpoint_root(df.sparkSession)
+    d = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    n_rows = d.count()
+    parts = max(1, math.ceil(n_rows / rows_per_range))
+    ordered = (d.repartitionByRange(parts, *keys, "_v").sortWithinPartitions(*keys, "_v")
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_pos", F.monotonically_increasing_id()))
+    # The positions must stay those of one sorted pass, so the sorted run is materialised.
+    ordered = ordered.checkpoint()
+    runs = ordered.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
+    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_offset", F.coalesce(F.sum("_c").over(w), F.lit(0)))
+    sizes = runs.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    targets = sizes.select(*keys, "_n", F.posexplode(F.array(*[F.lit(float(q)) for q in qs])).alias("_qi", "_q"))
+    targets = targets.withColumn("_r", F.col("_q") * (F.col("_n") - 1))
+    wanted = targets.select(*keys, F.explode(F.array_distinct(F.array(
+        F.floor("_r").cast("long"), F.ceil("_r").cast("long")))).alias("_rank"))
+    ranked = ordered.join(F.broadcast(runs), ["_pid", *keys]).withColumn(
+        "_rank", F.col("_offset") + F.col("_pos") - F.col("_first"))
+    picked = ranked.join(F.broadcast(wanted.distinct()), [*keys, "_rank"]).select(*keys, "_rank", "_v")
+    lo = picked.select(*keys, F.col("_rank").alias("_lo_rank"), F.col("_v").alias("_lo"))
+    hi = picked.select(*keys, F.col("_rank").alias("_hi_rank"), F.col("_v").alias("_hi"))
+    t = (targets.withColumn("_lo_rank", F.floor("_r").cast("long")).withColumn("_hi_rank", F.ceil("_r").cast("long"))
+                .join(lo, [*keys, "_lo_rank"]).join(hi, [*keys, "_hi_rank"]))
+    frac = F.col("_r") - F.col("_lo_rank")
+    t = t.withColumn("_pv", F.col("_lo") + frac * (F.col("_hi") - F.col("_lo")))
+    out = t.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_qi", "_pv"))).alias("_picked"))
+    return out.select(*keys, *[F.col("_picked")[i]["_pv"].alias(f"_p{i}") for i in range(len(qs))])
 
 
 def value_histogram(df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -28,7 +80,14 @@ def _percentiles(value: str, qs: list[float]) -> Column:
 
 def percentiles(df: DataFrame, keys: list[str], value: str, qs: list[float],
                 prefix: str = "q") -> DataFrame:
-    """Exact linearly interpolated percentiles of ``value`` per group."""
+    """Exact linearly interpolated percentiles of ``value`` per group, with ``n``."""
+    if not keys:
+        return percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value, qs, prefix).drop("_all")
+    if not is_integral(df, value):
+        ranked = ranked_percentiles(df, keys, value, qs)
+        counts = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        joined = counts.join(ranked, keys, "inner")
+        return joined.select(*keys, "n", *[F.col(f"_p{i}").alias(f"{prefix}{i}") for i in range(len(qs))])
     hist = value_histogram(df, keys, value)
     out = hist.groupBy(*keys).agg(_percentiles(value, qs).alias("_qs"),
                                   F.sum("freq").alias("n"))
@@ -67,10 +126,16 @@ def box_stats(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5)
     """
     if not keys:
         return box_stats(df.withColumn("_all", F.lit(0)), ["_all"], value, whisker).drop("_all")
-    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("freq"))
-    quart = hist.groupBy(*keys).agg(_percentiles(value, QUARTILES).alias("_qs"))
-    quart = quart.select(*keys, F.col("_qs")[0].alias("q1"), F.col("_qs")[1].alias("median"),
-                         F.col("_qs")[2].alias("q3"))
+    if is_integral(df, value):
+        hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("freq"))
+        quart = hist.groupBy(*keys).agg(_percentiles(value, QUARTILES).alias("_qs"))
+        quart = quart.select(*keys, F.col("_qs")[0].alias("q1"), F.col("_qs")[1].alias("median"),
+                             F.col("_qs")[2].alias("q3"))
+    else:
+        hist = df.select(*keys, value, F.lit(1).cast("long").alias("freq"))
+        groups = df.select(*keys).distinct()
+        quart = groups.join(ranked_percentiles(df, keys, value, QUARTILES), keys, "left").select(
+            *keys, F.col("_p0").alias("q1"), F.col("_p1").alias("median"), F.col("_p2").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     quart = (quart.withColumn("_lo", F.col("q1") - F.lit(whisker) * iqr)
                   .withColumn("_hi", F.col("q3") + F.lit(whisker) * iqr))
