@@ -56,7 +56,7 @@ def test_training_feature_table_is_one_filled_row_per_viewer(spark):
     assert n == table.select("viewer_uid").distinct().count()
     nulls = table.select([F.count_if(F.col(c).isNull()).alias(c) for c in VF.FEATURE_COLUMNS]).first()
     assert all(nulls[c] == 0 for c in VF.FEATURE_COLUMNS)
-    cleaned = FT.training_features(spark, data_dir)["clean_events"]
+    cleaned = spark.read.parquet(FT.training_features(spark, data_dir)["clean_events"])
     assert n == cleaned.select("viewer_uid").distinct().count()
 
 

@@ -1,27 +1,76 @@
-"""Where fitted artefacts of a data folder live within one Spark application.
+"""Where fitted artefacts of a data folder live.
 
-Training jobs write fill values, models and vocabularies as tables or ML folders below
-the shared checkpoint folder and record the location here; scoring jobs of the same
-application read them back from there, and run the training job first when it has not
-run yet.
+Training jobs write fill values, splits, models and vocabularies as tables or ML folders
+below the shared checkpoint folder, then record their locations (and small results such
+as the search grid) in a registry entry: a one-line JSON table written with Spark, so it
+works on any file system the cluster uses.  Scoring jobs read the entry and reuse what
+training saved; when there is none yet they run the training job first.
+
+Entries are keyed by the data folder and the row counts of its input tables, so a
+changed input gets new artefacts.  An entry is written only after its artefacts are
+complete, so an interrupted training run leaves nothing that later jobs would trust.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-_LOCATIONS: dict[tuple[str, str, str], object] = {}
+from viewscope.session import checkpoint_root
+from viewscope.sources.tables import SCHEMAS, read_table
+
+_MEMO: dict[tuple[str, str], object] = {}
+
+
+def fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Digest of the folder path and the row counts of its input tables."""
+    counts = [f"{name}={read_table(spark, data_dir, name).count()}" for name in sorted(SCHEMAS)]
+    return hashlib.sha1("|".join([data_dir.rstrip("/"), *counts]).encode()).hexdigest()[:16]
+
+
+def _entry_path(spark: SparkSession, key: str, name: str) -> str:
+    safe = name.replace(":", "-")
+    return f"{checkpoint_root(spark)}/viewscope/registry/{key}/{safe}"
+
+
+def _read(spark: SparkSession, path: str):
+    try:
+        row = spark.read.schema("value string").json(path).first()
+    except AnalysisException:
+        return None
+    return None if row is None else json.loads(row.value)
 
 
 def remembered(spark: SparkSession, data_dir: str, name: str, build: Callable[[], object]):
-    """The artefact ``name`` fitted on ``data_dir`` in this application, built on first use."""
-    key = (spark.sparkContext.applicationId, data_dir, name)
-    if key not in _LOCATIONS:
-        _LOCATIONS[key] = build()
-    return _LOCATIONS[key]
+    """The artefact ``name`` fitted on ``data_dir``, built and registered on first use.
+
+    ``build`` returns a JSON-serialisable value (paths, parameters, small results).
+    """
+    memo_key = (data_dir, name)
+    if memo_key in _MEMO:
+        return _MEMO[memo_key]
+    path = _entry_path(spark, fingerprint(spark, data_dir), name)
+    value = _read(spark, path)
+    if value is None:
+        value = build()
+        remember(spark, data_dir, name, value, path)
+    _MEMO[memo_key] = value
+    return value
 
 
-def remember(spark: SparkSession, data_dir: str, name: str, value: object) -> None:
-    _LOCATIONS[(spark.sparkContext.applicationId, data_dir, name)] = value
+def remember(spark: SparkSession, data_dir: str, name: str, value: object, path: str | None = None) -> None:
+    """Register ``value`` as the current artefact ``name`` of ``data_dir``."""
+    path = path or _entry_path(spark, fingerprint(spark, data_dir), name)
+    _MEMO[(data_dir, name)] = value
+    if _read(spark, path) == value:
+        return
+    doc = spark.createDataFrame([(json.dumps(value),)], "value string").coalesce(1)
+    try:
+        doc.write.mode("errorifexists").json(path)
+    except AnalysisException:
+        # Another job registered the same artefact first; either entry is complete.
+        pass

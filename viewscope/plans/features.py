@@ -11,7 +11,7 @@ from viewscope.operators.events import distinct_targets, valid_events, with_vide
 from viewscope.operators.localize import localize
 from viewscope.plans import artifacts
 from viewscope.plans.common import inputs, with_events_sql
-from viewscope.plans.staging import clean_scoring_events, clean_training_events
+from viewscope.plans.staging import clean_scoring_events, write_clean_training_events
 from viewscope.session import run_folder
 from viewscope.sources.staging import write_table
 
@@ -183,7 +183,8 @@ def _feature_rows(events: DataFrame, lemmas: DataFrame) -> DataFrame:
 def build_training_features(spark: SparkSession, data_dir: str) -> dict:
     """Training feature table and fitted fill values, both written as tables."""
     t = inputs(spark, data_dir)
-    cleaned = clean_training_events(spark, data_dir)
+    cleaned_path = write_clean_training_events(spark, data_dir)
+    cleaned = spark.read.parquet(cleaned_path)
     raw = _feature_rows(cleaned, _lemmas(spark, data_dir))
     folder = run_folder(spark, "training_feature_table")
     write_table(raw, f"{folder}/unfilled")
@@ -194,7 +195,7 @@ def build_training_features(spark: SparkSession, data_dir: str) -> dict:
     table = VF.impute(raw, fill).join(labels, "viewer_uid", "inner")
     write_table(table, f"{folder}/features")
     return {"features": f"{folder}/features", "fill_values": f"{folder}/fill_values",
-            "clean_events": cleaned}
+            "clean_events": cleaned_path}
 
 
 def training_features(spark: SparkSession, data_dir: str) -> dict:

@@ -111,8 +111,8 @@ def _training_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.training_events(loc, t.videos, t.viewer_targets)
 
 
-def clean_training_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned, labelled training log: outliers, then mode fill, then the blocklist.
+def write_clean_training_events(spark: SparkSession, data_dir: str) -> str:
+    """Write the cleaned training log; returns its folder.
 
     The joined log is staged once because the three steps each take statistics over
     it; the cleaned log is written as a table.
@@ -120,7 +120,12 @@ def clean_training_events(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir)
     joined = stage(spark, _training_events(spark, data_dir), "training_events_joined")
     cleaned = cleaning.clean_training(joined, t.author_blocklist)
-    return stage(spark, cleaned, "clean_training_events")
+    return write_table(cleaned, run_folder(spark, "clean_training_events"))
+
+
+def clean_training_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned, labelled training log: outliers, then mode fill, then the blocklist."""
+    return spark.read.parquet(write_clean_training_events(spark, data_dir))
 
 
 CLEAN_TRAINING_EVENTS_SQL = with_events_sql("""
