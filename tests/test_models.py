@@ -42,7 +42,8 @@ def test_codes_pool_rare_and_unseen(planted, spark):
     row = codes.transform(unseen).first()
     assert row["top_category_code"] == len(codes.levels["top_category"])
     again = MD.CategoryCodes.from_table(codes.table(spark))
-    assert again.levels == codes.levels
+    assert list(again.levels.items()) == list(codes.levels.items())
+    assert MD.feature_columns(again) == MD.feature_columns(codes)
 
 
 def test_truncation_equals_shorter_fit_and_model_beats_majority(planted, spark):

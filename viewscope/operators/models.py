@@ -60,14 +60,16 @@ class CategoryCodes:
         return spark.createDataFrame(rows, "column_name string, value string, code int")
 
     @staticmethod
-    def from_table(table: DataFrame) -> "CategoryCodes":
-        levels: dict[str, list[str]] = {}
+    def from_table(table: DataFrame, columns: list[str] | None = None) -> "CategoryCodes":
+        """Rebuild the codes, columns in the feature order the model was trained with."""
+        found: dict[str, list[str]] = {}
         for r in table.orderBy("column_name", "code").collect():
+            vals = found.setdefault(r.column_name, [])
             if r.value != OTHER:
-                levels.setdefault(r.column_name, []).append(r.value)
-            else:
-                levels.setdefault(r.column_name, [])
-        return CategoryCodes(levels)
+                vals.append(r.value)
+        order = [c for c in (columns or CATEGORICAL_FEATURES) if c in found]
+        order += sorted(c for c in found if c not in order)
+        return CategoryCodes({c: found[c] for c in order})
 
     def code(self, c: str) -> Column:
         vals = self.levels[c]
