@@ -37,12 +37,36 @@ def _entry_path(spark: SparkSession, key: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/viewscope/registry/{key}/{safe}"
 
 
-def _read(spark: SparkSession, path: str):
+def _read_all(spark: SparkSession, path: str) -> list:
+    """Every registered version of the entry at ``path`` (``path`` and ``path-<digest>``)."""
     try:
-        row = spark.read.schema("value string").json(path).first()
+        rows = spark.read.schema("value string").json(f"{path}*").collect()
     except AnalysisException:
-        return None
-    return None if row is None else json.loads(row.value)
+        return []
+    return [json.loads(r.value) for r in rows if r.value]
+
+
+def _paths(value) -> list[str]:
+    if isinstance(value, str):
+        return [value] if "/" in value else []
+    if isinstance(value, dict):
+        return [p for v in value.values() for p in _paths(v)]
+    if isinstance(value, list):
+        return [p for v in value for p in _paths(v)]
+    return []
+
+
+def _usable(spark: SparkSession, value) -> bool:
+    """True when every table or model folder the entry points to can still be read."""
+    for path in _paths(value):
+        try:
+            if path.endswith("/model"):
+                spark.read.text(f"{path}/metadata").schema
+            else:
+                spark.read.parquet(path).schema
+        except AnalysisException:
+            return False
+    return True
 
 
 def remembered(spark: SparkSession, data_dir: str, name: str, build: Callable[[], object]):
@@ -54,7 +78,7 @@ def remembered(spark: SparkSession, data_dir: str, name: str, build: Callable[[]
     if memo_key in _MEMO:
         return _MEMO[memo_key]
     path = _entry_path(spark, fingerprint(spark, data_dir), name)
-    value = _read(spark, path)
+    value = next((v for v in _read_all(spark, path) if _usable(spark, v)), None)
     if value is None:
         value = build()
         remember(spark, data_dir, name, value, path)
@@ -66,8 +90,12 @@ def remember(spark: SparkSession, data_dir: str, name: str, value: object, path:
     """Register ``value`` as the current artefact ``name`` of ``data_dir``."""
     path = path or _entry_path(spark, fingerprint(spark, data_dir), name)
     _MEMO[(data_dir, name)] = value
-    if _read(spark, path) == value:
+    versions = _read_all(spark, path)
+    if value in versions or any(_usable(spark, v) for v in versions):
         return
+    if versions:
+        # Older entries point to folders that are gone: register under a new version.
+        path = f"{path}-{hashlib.sha1(json.dumps(value).encode()).hexdigest()[:8]}"
     doc = spark.createDataFrame([(json.dumps(value),)], "value string").coalesce(1)
     try:
         doc.write.mode("errorifexists").json(path)
