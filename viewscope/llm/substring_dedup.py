@@ -17,6 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -184,19 +185,28 @@ def drop_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     """``docs`` without the words of repeated spans; the first copy of a passage stays.
 
     Texts become the kept words, joined by single spaces (a null text becomes an empty one).
-    Adds ``n_words`` and ``n_removed`` (long).
+    Adds ``n_words`` and ``n_removed`` (long).  Texts are compressed for their way to the join,
+    where they meet the spans, as they are the largest part of what it moves.
     """
     spans = (repeated_spans(docs, window).groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
              .agg(F.collect_list(F.struct("start", "n_words")).alias("__spans")))
-    joined = docs.join(spans, docs["doc_id"].cast("long").eqNullSafe(spans["__id"]) & (F.hash(docs["text"]) == spans["__hash"]), "left")
-    packed = F.struct("text", "__spans").alias("__text")
+
+    def pack():
+        compress = zstandard.ZstdCompressor().compress
+        return lambda texts: [pa.array([compress((t or "").encode()) for t in texts], pa.binary())]
+
+    small = map_text(docs.withColumn("__text_hash", F.hash("text")), "text", [T.StructField("__packed", T.BinaryType())], pack).drop("text")
+    joined = small.join(spans, small["doc_id"].cast("long").eqNullSafe(spans["__id"]) & (small["__text_hash"] == spans["__hash"]), "left")
+    packed = F.struct("__packed", "__spans").alias("__text")
     others = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
 
     def start():
+        unpack = zstandard.ZstdDecompressor().decompress
+
         def compute(rows):
             texts, counts, removed = [], [], []
             for row in rows:
-                words = (row["text"] or "").encode().split()
+                words = unpack(row["__packed"]).split()
                 kept = np.ones(len(words), bool)
                 for span in row["__spans"] or []:
                     kept[span["start"]:span["start"] + span["n_words"]] = False
