@@ -1,81 +1,81 @@
-"""Model operators on viewers with a planted signal (made up for the test)."""
+"""Boosted trees on viewers with a planted signal (made up for the test)."""
 
 from __future__ import annotations
 
-import math
-import tempfile
+import json
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from viewscope.operators import models as MD
-from viewscope.operators import splits
-from viewscope.operators.viewer_features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from viewscope.operators import boosting
+from viewscope.operators.viewer_features import CATEGORICAL_FEATURES, FEATURE_COLUMNS, NUMERIC_FEATURES
 
 
 @pytest.fixture(scope="module")
-def planted(spark):
-    """Viewers whose favourite category follows sex and whose time of day follows age
-    class, with about 10% noise from a key hash."""
-    base = spark.range(1, 1201).select(F.col("id").alias("viewer_uid"))
-    noise = F.pmod(F.xxhash64(F.col("viewer_uid"), F.lit(7)), F.lit(10)) == 0
-    sex = F.when(F.pmod(F.xxhash64("viewer_uid"), F.lit(2)) == 0, "female").otherwise("male")
-    age = F.pmod(F.xxhash64(F.col("viewer_uid"), F.lit(3)), F.lit(4)).cast("int")
-    df = base.withColumn("sex", sex).withColumn("age_class", age)
-    cat = F.when(noise, "Спорт").when(F.col("sex") == "female", "Красота").otherwise("Авто")
-    tod = F.when(noise, "night").otherwise(F.element_at(F.array(*[F.lit(x) for x in
-                                                                   ["morning", "afternoon", "evening", "night"]]),
-                                                         F.col("age_class") + 1))
-    cols = {c: F.lit("x") for c in CATEGORICAL_FEATURES}
-    cols["top_category"] = cat
-    cols["most_common_time_of_day"] = tod
-    cols["region"] = F.concat(F.lit("r"), F.pmod("viewer_uid", F.lit(60)).cast("string"))
-    for c in NUMERIC_FEATURES:
-        cols[c] = (F.pmod(F.xxhash64("viewer_uid", F.lit(c)), F.lit(100)) / 10.0)
-    return df.select("viewer_uid", "sex", "age_class", *[v.alias(k) for k, v in cols.items()])
-
-
-def test_codes_pool_rare_and_unseen(planted, spark):
-    codes = MD.CategoryCodes.fit(planted, max_levels=31, min_count=2)
-    assert len(codes.levels["region"]) == 31
-    unseen = planted.limit(1).withColumn("top_category", F.lit("never seen"))
-    row = codes.transform(unseen).first()
-    assert row["top_category_code"] == len(codes.levels["top_category"])
-    again = MD.CategoryCodes.from_table(codes.table(spark))
-    assert list(again.levels.items()) == list(codes.levels.items())
-    assert MD.feature_columns(again) == MD.feature_columns(codes)
-
-
-def test_truncation_equals_shorter_fit_and_model_beats_majority(planted, spark):
-    data = planted.withColumn("label", F.when(F.col("sex") == "male", 1.0).otherwise(0.0))
-    data = splits.stratified_split(data, "viewer_uid", "sex", 0.25, 42)
-    train, test = data.where("split = 'train'"), data.where("split = 'test'")
-    codes = MD.CategoryCodes.fit(train)
-    tr, te = MD.assemble(train, codes), MD.assemble(test, codes)
-    long = MD.fit_gbt(tr, 8, 0.3, 3, codes.bins, 2, False)
-    short = MD.fit_gbt(tr, 4, 0.3, 3, codes.bins, 2, False)
-    cut = {r.viewer_uid: r.margins[0] for r in MD.truncated_margins(long, te, "viewer_uid", [4]).collect()}
-    raw = {r.viewer_uid: r.rawPrediction[1] for r in short.transform(te).collect()}
-    assert all(math.isclose(cut[k], raw[k], abs_tol=1e-9) for k in raw)
-    pred = long.transform(te)
-    acc = pred.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    majority = te.groupBy("label").count().agg(F.max("count")).first()[0] / te.count()
-    assert acc > majority
-    folder = tempfile.mkdtemp(prefix="model-")
-    long.write().save(f"{folder}/m")
-    back = MD.load_model(f"{folder}/m", 2).transform(te)
-    assert pred.select("viewer_uid", "prediction").subtract(back.select("viewer_uid", "prediction")).count() == 0
-    imp = MD.importances(long, codes.levels and [*codes.levels, *NUMERIC_FEATURES])
-    assert math.isclose(sum(v for _, v in imp), 1.0)
-    assert max(imp, key=lambda t: t[1])[0] == "top_category"
-
-
-def test_grid_search_multiclass_weighted(planted):
-    data = planted.withColumn("label", F.col("age_class").cast("double")).withColumn("weight", F.lit(1.0))
-    codes = MD.CategoryCodes.fit(data)
-    feats = splits.kfold(MD.assemble(data, codes), "viewer_uid", "label", 3, 42)
-    feats = feats.select("viewer_uid", "features", "label", "fold", "weight")
-    grid = {"iterations": [2, 4], "learning_rate": [0.3], "depth": [2]}
-    results = MD.grid_search(feats, grid, 3, codes.bins, 4, True, parallelism=3)
-    assert len(results) == 2 and all(0 <= r.mean_accuracy <= 1 for r in results)
-    assert MD.best(results).mean_accuracy > 0.5
+def planted() -> pd.DataFrame:
+    """The favourite category follows sex and one numeric column follows age class, with some
+    noise; the first word is different for nearly every viewer."""
+    random = np.random.default_rng(1)
+    n = 900
+    frame = pd.DataFrame({"viewer_uid": np.arange(n)} | {c: "x" for c in CATEGORICAL_FEATURES}
+                         | {c: random.random(n) for c in NUMERIC_FEATURES})
+    male, age = random.integers(0, 2, n), random.integers(0, 4, n)
+    frame["top_category"] = np.where(random.random(n) < 0.1, "Спорт", np.where(male == 1, "Авто", "Красота"))
+    frame["top_word_1"] = [f"w{i}" for i in random.integers(0, 700, n)]
+    frame["total_views"] = age + random.normal(0, 0.3, n)
+    return frame.assign(male=male, age=age, weight=1.0, fold=np.arange(n) % 3)
+
+
+def accuracy(spark, frame: pd.DataFrame, model: dict, label: str) -> float:
+    scored = boosting.predict(spark.createDataFrame(frame[["viewer_uid", *FEATURE_COLUMNS]]), model).toPandas()
+    return (scored.merge(frame, on="viewer_uid").eval(f"prediction == {label}")).mean()
+
+
+@pytest.mark.parametrize("label, classes, feature", [("male", 2, "top_category"), ("age", 4, "total_views")])
+def test_models_find_the_signal_and_survive_saving(spark, planted, tmp_path, label, classes, feature):
+    frame = planted.assign(label=planted[label])
+    train, test = frame[frame["fold"] > 0], frame[frame["fold"] == 0]
+    boosting.fit_each(spark, train, classes, [(-1, 40, 0.1, 4)]).write.parquet(f"{tmp_path}/model")
+    model = json.loads(spark.read.parquet(f"{tmp_path}/model").first()["model"])
+    assert accuracy(spark, test, model, label) > 0.8
+    assert model["loss"][-1] < model["loss"][0]
+    shares = boosting.importances(model)
+    assert max(shares, key=shares.get) == feature and abs(sum(shares.values()) - 1) < 1e-9
+
+
+def test_search_scores_each_iteration_count_like_a_fit_of_its_own(spark, planted):
+    frame = planted.assign(label=planted["male"])
+    grid = {"iterations": [5, 20], "learning_rate": [0.3], "depth": [2, 3]}
+    results = boosting.grid_search(spark, frame, 2, grid, 3)
+    assert [(r["iterations"], r["depth"]) for r in results] == [(5, 2), (5, 3), (20, 2), (20, 3)]
+    alone = [accuracy(spark, frame[frame["fold"] == f], boosting.boost(frame[frame["fold"] != f], 2, 5, 0.3, 2), "male") for f in range(3)]
+    assert abs(np.mean(alone) - results[0]["mean_accuracy"]) < 1e-9
+
+
+def test_category_rates_cover_rare_and_unseen_values(spark, planted):
+    train = spark.createDataFrame(planted[["viewer_uid", *CATEGORICAL_FEATURES, "male"]])
+    viewers = train.limit(1).withColumn("top_category", F.lit("never seen")).union(train.where("top_category = 'Авто'").limit(1))
+    rates = {r["value"]: r["rate"] for r in boosting.encode_categories(train, viewers, {"rate": "male = 1"}).where("column_name = 'top_category'").collect()}
+    assert abs(rates["never seen"] - planted["male"].mean()) < 1e-9 and rates["Авто"] > 0.9
+
+
+def test_artefacts_follow_changed_input(spark, tmp_path):
+    """Reversed age classes give new class weights, though no row count changes."""
+    import os
+    import shutil
+
+    from tests.conftest import data_root
+    from viewscope.plans.evaluation import class_weights
+
+    source, folder = os.path.join(data_root(), "sf0.001"), str(tmp_path / "tables")
+    os.makedirs(folder)
+    for name in ("watch_events", "videos", "viewer_targets", "region_offsets", "author_blocklist", "stop_words", "title_lexicon"):
+        shutil.copyfile(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+    before = {r["age_class"]: r["n_viewers"] for r in class_weights(spark, folder).collect()}
+    targets = pd.read_parquet(f"{source}/viewer_targets.parquet")
+    targets["age_class"] = (3 - targets["age_class"]).astype("int32")
+    targets.to_parquet(f"{folder}/viewer_targets.parquet", index=False)
+    after = {r["age_class"]: r["n_viewers"] for r in class_weights(spark, folder).collect()}
+    assert after == {3 - c: n for c, n in before.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -72,3 +73,21 @@ def test_stream_daily_activity_in_batches_equals_batch(spark):
     want = ev.groupBy("viewer_uid", "date").agg(
         F.count("*").alias("n_events"), F.coalesce(F.sum("total_watchtime"), F.lit(0)).alias("total_watchtime"))
     _same(got, want, ["viewer_uid", "date", "n_events", "total_watchtime"])
+
+
+def test_late_file_is_kept_and_new_application_resumes(spark):
+    """The earliest file comes last, in a folder of part files, when other rows were staged before."""
+    data_dir = os.path.join(data_root(), "odd")
+    files = sorted(os.listdir(src := _arrival_files(data_dir, 4)))
+    later = tempfile.mkdtemp(prefix="stream-late-")
+    os.makedirs(table := os.path.join(later, "watch_events.parquet"))
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    for name in files[1:] + files[:1]:
+        shutil.copy(os.path.join(src, name), os.path.join(table, f"part-{name}"))
+        SJ.run_ingest(spark, later, f"{state}/ingest")
+        SJ.run_daily_activity(spark, later, f"{state}/daily")
+    want = staging.ingest_watch_log(spark, data_dir)
+    _same(spark.read.parquet(f"{state}/ingest/log"), want, want.columns)
+    daily = SJ.latest_daily_rows(spark.read.parquet(f"{state}/daily/updates"))
+    assert daily.agg(F.sum("n_events")).first()[0] == want.count()
+    assert SJ.state_folder(spark, "ingest", later) == SJ.state_folder(spark.newSession(), "ingest", later + "/")

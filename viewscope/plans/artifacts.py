@@ -1,104 +1,85 @@
 """Where fitted artefacts of a data folder live.
 
-Training jobs write fill values, splits, models and vocabularies as tables or ML folders
-below the shared checkpoint folder, then record their locations (and small results such
-as the search grid) in a registry entry: a one-line JSON table written with Spark, so it
-works on any file system the cluster uses.  Scoring jobs read the entry and reuse what
-training saved; when there is none yet they run the training job first.
-
-Entries are keyed by the data folder and the row counts of its input tables, so a
-changed input gets new artefacts.  An entry is written only after its artefacts are
-complete, so an interrupted training run leaves nothing that later jobs would trust.
+Training jobs write fill values, splits, models and vocabularies as tables below the shared
+checkpoint folder, then record their locations (and small results such as the search grid) in
+a registry: JSON rows written with Spark, so it works on any file system the cluster uses.
+Scoring jobs read the newest usable entry; when there is none yet they run the training job.
+
+Entries are keyed by the names, sizes and change times of the input files, so changed input
+gets new artefacts.  An entry is written only after its artefacts are complete, so an
+interrupted training run leaves nothing that later jobs would trust.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import time
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewscope.session import checkpoint_root
-from viewscope.sources.tables import SCHEMAS, read_table
-
-_MEMO: dict[tuple[str, str], object] = {}
+from viewscope.sources.tables import SCHEMAS
 
 
 def fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Digest of the folder path and the row counts of its input tables."""
-    counts = [f"{name}={read_table(spark, data_dir, name).count()}" for name in sorted(SCHEMAS)]
-    return hashlib.sha1("|".join([data_dir.rstrip("/"), *counts]).encode()).hexdigest()[:16]
+    """Digest of the names, sizes and change times of the input files; their content is not read."""
+    files = [spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{data_dir}/{name}.parquet")
+             .select("path", "length", "modificationTime") for name in sorted(SCHEMAS)]
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return hashlib.sha1(str(tuple(reduce(DataFrame.union, files).agg(F.count("*"), F.sum(each)).first())).encode()).hexdigest()[:16]
 
 
-def _entry_path(spark: SparkSession, key: str, name: str) -> str:
-    safe = name.replace(":", "-")
-    return f"{checkpoint_root(spark)}/viewscope/registry/{key}/{safe}"
+def _entry_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{checkpoint_root(spark)}/viewscope/registry/{fingerprint(spark, data_dir)}/{name.replace(':', '-')}"
 
 
-def _read_all(spark: SparkSession, path: str) -> list:
-    """Every registered version of the entry at ``path`` (``path`` and ``path-<digest>``)."""
+def _newest_first(spark: SparkSession, path: str) -> list:
     try:
-        rows = spark.read.schema("value string").json(f"{path}*").collect()
+        rows = spark.read.schema("registered_at double, value string").json(path).collect()
     except AnalysisException:
         return []
-    return [json.loads(r.value) for r in rows if r.value]
+    return [json.loads(r["value"]) for r in sorted(rows, key=lambda r: r["registered_at"], reverse=True)]
 
 
 def _paths(value) -> list[str]:
     if isinstance(value, str):
         return [value] if "/" in value else []
     if isinstance(value, dict):
-        return [p for v in value.values() for p in _paths(v)]
-    if isinstance(value, list):
-        return [p for v in value for p in _paths(v)]
-    return []
+        value = list(value.values())
+    return [p for v in value for p in _paths(v)] if isinstance(value, list) else []
 
 
 def _usable(spark: SparkSession, value) -> bool:
-    """True when every table or model folder the entry points to can still be read."""
-    for path in _paths(value):
-        try:
-            if path.endswith("/model"):
-                spark.read.text(f"{path}/metadata").schema
-            else:
-                spark.read.parquet(path).schema
-        except AnalysisException:
-            return False
-    return True
+    """True when every table the entry points to can still be read."""
+    try:
+        return all(spark.read.parquet(path).schema is not None for path in _paths(value))
+    except AnalysisException:
+        return False
 
 
 def remembered(spark: SparkSession, data_dir: str, name: str, build: Callable[[], object]):
-    """The artefact ``name`` fitted on ``data_dir``, built and registered on first use.
+    """The newest artefact ``name`` fitted on ``data_dir``, built and registered on first use.
 
     ``build`` returns a JSON-serialisable value (paths, parameters, small results).
     """
-    memo_key = (data_dir, name)
-    if memo_key in _MEMO:
-        return _MEMO[memo_key]
-    path = _entry_path(spark, fingerprint(spark, data_dir), name)
-    value = next((v for v in _read_all(spark, path) if _usable(spark, v)), None)
+    path = _entry_path(spark, data_dir, name)
+    value = next((v for v in _newest_first(spark, path) if _usable(spark, v)), None)
     if value is None:
         value = build()
-        remember(spark, data_dir, name, value, path)
-    _MEMO[memo_key] = value
+        _register(spark, path, value)
     return value
 
 
-def remember(spark: SparkSession, data_dir: str, name: str, value: object, path: str | None = None) -> None:
+def remember(spark: SparkSession, data_dir: str, name: str, value: object) -> None:
     """Register ``value`` as the current artefact ``name`` of ``data_dir``."""
-    path = path or _entry_path(spark, fingerprint(spark, data_dir), name)
-    _MEMO[(data_dir, name)] = value
-    versions = _read_all(spark, path)
-    if value in versions or any(_usable(spark, v) for v in versions):
-        return
-    if versions:
-        # Older entries point to folders that are gone: register under a new version.
-        path = f"{path}-{hashlib.sha1(json.dumps(value).encode()).hexdigest()[:8]}"
-    doc = spark.createDataFrame([(json.dumps(value),)], "value string").coalesce(1)
-    try:
-        doc.write.mode("errorifexists").json(path)
-    except AnalysisException:
-        # Another job registered the same artefact first; either entry is complete.
-        pass
+    _register(spark, _entry_path(spark, data_dir, name), value)
+
+
+def _register(spark: SparkSession, path: str, value: object) -> None:
+    row = [(time.time(), json.dumps(value))]
+    spark.createDataFrame(row, "registered_at double, value string").coalesce(1).write.mode("append").json(path)

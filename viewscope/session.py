@@ -70,9 +70,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's output below the shared checkpoint folder."""
     app = spark.sparkContext.applicationId
     return f"{checkpoint_root(spark)}/viewscope/{app}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def app_folder(spark: SparkSession, name: str) -> str:
-    """A folder shared by the jobs of this application (for example saved models)."""
-    app = spark.sparkContext.applicationId
-    return f"{checkpoint_root(spark)}/viewscope/{app}/{name}"

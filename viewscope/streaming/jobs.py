@@ -1,60 +1,75 @@
 """Structured Streaming versions of the ingest, shared-account and daily-activity jobs.
 
-Each job reads the watch log as a file stream, in arrival order, and keeps its progress
-in a checkpoint below a state folder; running it again with the same state folder
-resumes where it stopped, so a stop at any point neither loses nor repeats rows.
-
-* Ingest: validated rows go to a Parquet file sink (exactly once through the sink's
-  commit log); invalid rows go to a second file sink, the quarantine.  Repeated
-  deliveries are dropped by ``dropDuplicatesWithinWatermark`` on ``event_seq``: copies
-  arrive together, so a watermark of an hour on the arrival time bounds the state.
+Each job reads the watch log as a file stream, in arrival order, and keeps its progress in a
+checkpoint below a state folder.  The folder depends on the job and the source only, so a new
+application resumes where the last one stopped.
+
+* Ingest: each micro-batch appends its valid rows to a log partitioned by date, except those
+  whose ``event_seq`` is there already.  Copies share a date, so only the dates of the batch are
+  compared, and no time limit is needed: a file may arrive however late.  A batch that is
+  replayed after a stop finds its rows and adds nothing.  Invalid rows go to a Parquet file
+  sink, the quarantine.
 * Shared accounts: each micro-batch appends its distinct (viewer, slot, device) rows to
   a slot table.  The result counts distinct devices per slot over that table, so a
   batch replayed after a restart, a repeated delivery or a late row changes nothing.
-* Daily activity: a streaming aggregate per (viewer, date) in update mode; each
-  micro-batch appends the changed rows with its batch id, and the result keeps the
-  latest row per key, an upsert whose replays rewrite the same values.  The aggregate
-  keeps one state row per (viewer, day) ever seen, since a late row may reopen any day.
+* Daily activity: after staging a batch as above, the days of its viewers are counted again
+  from the log, and the changed rows are appended with the batch id; the result keeps the
+  latest row per viewer and day, an upsert whose replays write the same values.
 """
 
 from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewscope.functions import timecols as tc
-from viewscope.operators.events import EVENT_COLUMNS
+from viewscope.operators.events import EVENT_COLUMNS, quarantined_events, valid_events
 from viewscope.operators.localize import with_offsets
 from viewscope.plans.common import with_events_sql
 from viewscope.plans.reports import SHARED_ACCOUNTS_SQL
 from viewscope.plans.staging import INGEST_WATCH_LOG_SQL
-from viewscope.session import app_folder
+from viewscope.session import checkpoint_root
 from viewscope.sources.tables import WATCH_EVENTS, read_table
 
-DEDUPE_DELAY = "1 hour"
 
 
 def state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    return app_folder(spark, f"streams/{job}-{digest}")
+    """Where ``job`` keeps its progress on ``data_dir``, the same for every application."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/viewscope/streams/{job}-{digest}"
 
 
-def watch_log_stream(spark: SparkSession, source_dir: str, file_glob: str = "watch_events*.parquet",
+def watch_log_stream(spark: SparkSession, source_dir: str, tables: str = "watch_events*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw log files of ``source_dir`` as a stream, with ``parsed_ts`` added."""
-    reader = spark.readStream.schema(WATCH_EVENTS).option("pathGlobFilter", file_glob)
+    """The raw log in ``source_dir`` as a stream: single files, or folders of part files."""
+    reader = spark.readStream.schema(WATCH_EVENTS).option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir).withColumn("parsed_ts", tc.parse_wall_clock("event_timestamp"))
+    return reader.parquet(f"{source_dir}/{tables}")
 
 
-def _valid(stream: DataFrame) -> DataFrame:
-    cols = [F.col("parsed_ts").alias("event_timestamp") if c == "event_timestamp" else F.col(c)
-            for c in EVENT_COLUMNS]
-    valid = stream.where(F.col("parsed_ts").isNotNull()).select(*cols).withColumn("date", F.to_date("event_timestamp"))
-    return valid.withWatermark("ingested_at", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["event_seq"])
+def staged_dates(spark: SparkSession, log: str, dates: list) -> DataFrame | None:
+    """The rows of the staged log on ``dates``; None while there is no log."""
+    try:
+        return spark.read.parquet(log).where(F.col("date").isin(dates))
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
+
+
+def append_new_events(batch: DataFrame, log: str) -> list:
+    """Add the valid rows of ``batch`` that are not in the log yet; returns the batch's dates."""
+    events = valid_events(batch)
+    dates = [r["date"] for r in events.select("date").distinct().collect()]
+    known = staged_dates(batch.sparkSession, log, dates)
+    if known is not None:
+        events = events.join(known.select("date", "event_seq"), ["date", "event_seq"], "left_anti")
+    events.select(*EVENT_COLUMNS, "date").repartition("date", F.col("event_seq") % 8).write.mode("append").partitionBy("date").parquet(log)
+    return dates
 
 
 def _run(query) -> None:
@@ -71,17 +86,19 @@ def run_ingest(spark: SparkSession, source_dir: str, state: str, available_now:
     stream runs until all available files are processed.
     """
     stream = watch_log_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    log = _valid(stream)
-    bad = stream.where(F.col("parsed_ts").isNull()).drop("parsed_ts")
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        append_new_events(batch, f"{state}/log")
+
+    writers = {"log": stream.writeStream.foreachBatch(stage),
+               "quarantine": quarantined_events(stream).writeStream.format("parquet").option("path", f"{state}/quarantine")}
     queries = []
-    for name, df in (("log", log), ("quarantine", bad)):
-        w = (df.writeStream.format("parquet").option("path", f"{state}/{name}")
-               .option("checkpointLocation", f"{state}/_checkpoints/{name}").outputMode("append"))
+    for name, writer in writers.items():
+        writer = writer.option("checkpointLocation", f"{state}/_checkpoints/{name}")
         if max_batches is None:
-            w = w.trigger(availableNow=available_now) if available_now else w
-            queries.append(w.start())
+            queries.append((writer.trigger(availableNow=True) if available_now else writer).start())
         else:
-            q = w.trigger(processingTime="0 seconds").start()
+            q = writer.trigger(processingTime="0 seconds").start()
             while q.isActive and (q.lastProgress is None or q.lastProgress["batchId"] + 1 < max_batches):
                 q.awaitTermination(0.5)
             q.stop()
@@ -97,9 +114,7 @@ def stream_ingest_watch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _slot_rows(batch: DataFrame, offsets: DataFrame) -> DataFrame:
-    cols = [F.col("parsed_ts").alias("event_timestamp") if c == "event_timestamp" else F.col(c)
-            for c in EVENT_COLUMNS]
-    ev = batch.where(F.col("parsed_ts").isNotNull()).select(*cols).withColumn("date", F.to_date("event_timestamp"))
+    ev = valid_events(batch, dedupe=False)
     loc = with_offsets(ev, offsets)
     slot = tc.wrapped_clock_text("event_timestamp", "offset_hours", with_seconds=False)
     return loc.where(F.col("ua_device_type").isNotNull()).select(
@@ -135,18 +150,21 @@ def stream_shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_activity(spark: SparkSession, source_dir: str, state: str,
                        max_files_per_trigger: int | None = None) -> str:
-    """Run (or resume) the per-viewer, per-day aggregate; returns the upsert log folder."""
-    updates = f"{state}/updates"
-    valid = _valid(watch_log_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger))
-    agg = (valid.groupBy("viewer_uid", "date")
-                .agg(F.count(F.lit(1)).alias("n_events"),
-                     F.coalesce(F.sum("total_watchtime"), F.lit(0)).cast("long").alias("total_watchtime")))
+    """Run (or resume) the count of plays per viewer and day; returns the folder of changed rows."""
+    log, updates = f"{state}/log", f"{state}/updates"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(updates)
+        dates = append_new_events(batch, log)
+        days = staged_dates(batch.sparkSession, log, dates)
+        if days is not None:
+            touched = valid_events(batch, dedupe=False).select("viewer_uid", "date").distinct()
+            (days.join(touched, ["viewer_uid", "date"], "left_semi").groupBy("viewer_uid", "date")
+             .agg(F.count("*").alias("n_events"), F.coalesce(F.sum("total_watchtime"), F.lit(0)).cast("long").alias("total_watchtime"))
+             .withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(updates))
 
-    q = (agg.writeStream.outputMode("update").foreachBatch(upsert)
-            .option("checkpointLocation", f"{state}/_checkpoints/daily").trigger(availableNow=True).start())
+    stream = watch_log_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    q = (stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{state}/_checkpoints/daily")
+               .trigger(availableNow=True).start())
     _run(q)
     return updates
 
