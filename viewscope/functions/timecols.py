@@ -37,8 +37,11 @@ def parse_wall_clock(text: Column | str) -> Column:
 
 
 def clock_text(ts: Column | str, with_seconds: bool = True) -> Column:
-    """The clock of ``ts`` as ``HH:MM:SS`` (or ``HH:MM``)."""
-    return F.date_format(_c(ts), "HH:mm:ss" if with_seconds else "HH:mm")
+    """The clock of ``ts`` as ``HH:MM:SS`` (or ``HH:MM``), whatever the session's time zone."""
+    ts = _c(ts)
+    parts = [F.hour(ts), F.minute(ts), *([F.second(ts)] if with_seconds else [])]
+    text = F.concat_ws(":", *[F.lpad(p.cast("string"), 2, "0") for p in parts])
+    return F.when(ts.isNotNull(), text)
 
 
 def seconds_of_day(ts: Column | str) -> Column:

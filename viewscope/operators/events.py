@@ -11,7 +11,8 @@
 Joins are plain equi-joins so that Catalyst picks the strategy: a broadcast hash join
 while the dimension's estimated size is under ``spark.sql.autoBroadcastJoinThreshold``,
 otherwise a sort-merge join whose skewed partitions (very popular videos, the shared
-account) adaptive execution splits.
+account) adaptive execution splits.  It can do so because the de-duplicated dimension is
+spread again before the join: a side that is grouped by the join key could not be split.
 """
 
 from __future__ import annotations
@@ -67,14 +68,14 @@ def with_videos(events: DataFrame, videos: DataFrame,
                 columns: list[str] | None = None) -> DataFrame:
     """Left join of the distinct catalogue on ``video_id``; unknown videos give nulls."""
     cols = columns or VIDEO_COLUMNS
-    dim = distinct_videos(videos).select("video_id", *cols)
+    dim = distinct_videos(videos).select("video_id", *cols).hint("rebalance")
     return events.join(dim, "video_id", "left")
 
 
 def labelled_log(events: DataFrame, targets: DataFrame, videos: DataFrame | None = None,
                  video_columns: list[str] | None = None) -> DataFrame:
     """Events of labelled viewers with their labels, left-joined to the catalogue."""
-    out = events.join(distinct_targets(targets).select("viewer_uid", *LABEL_COLUMNS),
+    out = events.join(distinct_targets(targets).select("viewer_uid", *LABEL_COLUMNS).hint("rebalance"),
                       "viewer_uid", "inner")
     if videos is not None:
         out = with_videos(out, videos, video_columns)

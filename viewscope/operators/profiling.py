@@ -206,19 +206,6 @@ def gaussian_density(values: DataFrame, value: str, points: int = 200,
     return grid.select("point", "x", (kernel_sum / F.lit(norm)).alias("density"))
 
 
-def filter_segment(df: DataFrame, **equals) -> DataFrame:
-    """Rows whose columns equal the given values, e.g. ``filter_segment(df, sex="male")``."""
-    cond = F.lit(True)
-    for c, v in equals.items():
-        cond = cond & (F.col(c) == F.lit(v))
-    return df.where(cond)
-
-
-def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
-    """The first ``n`` rows in ``order`` (a top-n, not a full sort)."""
-    return df.orderBy(*order).limit(n)
-
-
 def median_by(df: DataFrame, keys: list[str], value: str, alias: str = "median") -> DataFrame:
     """Exact median of ``value`` per group, from the value histogram."""
     return percentiles(df, keys, value, [0.5], prefix="_m").select(*keys, F.col("_m0").alias(alias))

@@ -159,11 +159,11 @@ def describe(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     if not keys:
         return describe(df.withColumn("_all", F.lit(0)), ["_all"], value).drop("_all")
     v = F.col(value).cast("double")
-    moments = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(v).alias("mean"),
+    moments = df.groupBy(*keys).agg(
+        F.count(value).alias("n"), F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("_std"), F.min(v).alias("min"), F.max(v).alias("max"))
     quant = percentiles(df, keys, value, QUARTILES, prefix="_p").drop("n")
-    out = moments.join(quant, keys, "inner")
+    out = moments.join(quant, keys, "left")
     return out.select(*keys, "n", "mean",
                       F.when(F.col("n") >= 2, F.col("_std")).alias("std"),
                       "min", F.col("_p0").alias("q25"), F.col("_p1").alias("q50"),

@@ -572,11 +572,11 @@ WATCH_PERCENT_BOX_BY_SEX_SQL = with_events_sql("""
 
 
 def categories_per_viewer_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thirty equal-width bins of how many categories each labelled viewer plays (an
+    """Twenty equal-width bins of how many categories each labelled viewer plays (an
     unknown category counts as one more), empty bins included."""
     lab = _labelled(spark, data_dir)
     per = category_profile(lab).select("viewer_uid", "categories_per_viewer")
-    out = P.equal_width_bins(per, "categories_per_viewer", 30)
+    out = P.equal_width_bins(per, "categories_per_viewer", 20)
     return out.select(F.col("bin").cast("int"), "lower", "upper", F.col("n").alias("n_viewers"))
 
 
@@ -584,9 +584,9 @@ CATEGORIES_PER_VIEWER_HISTOGRAM_SQL = with_events_sql("""
 , pv AS (SELECT viewer_uid, count(DISTINCT category) + max(CASE WHEN category IS NULL THEN 1 ELSE 0 END) AS c
          FROM lab GROUP BY viewer_uid),
 b AS (SELECT CAST(min(c) AS DOUBLE) AS lo, CAST(max(c) AS DOUBLE) AS hi FROM pv),
-g AS (SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * ((hi - lo) / 30) AS lower, lo + i * ((hi - lo) / 30) AS upper,
-             lo, hi FROM b, range(1, 31) r(i))
+g AS (SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * ((hi - lo) / 20) AS lower, lo + i * ((hi - lo) / 20) AS upper,
+             lo, hi FROM b, range(1, 21) r(i))
 SELECT bin, lower, upper,
        (SELECT count(*) FROM pv WHERE (g.hi = g.lo AND g.bin = 1)
-            OR (g.hi > g.lo AND pv.c >= g.lower AND (pv.c < g.upper OR (g.bin = 30 AND pv.c = g.hi)))) AS n_viewers
+            OR (g.hi > g.lo AND pv.c >= g.lower AND (pv.c < g.upper OR (g.bin = 20 AND pv.c = g.hi)))) AS n_viewers
 FROM g""")

@@ -8,6 +8,7 @@ filters reach the Parquet scan through Catalyst.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WATCH_EVENTS = T.StructType([
@@ -74,24 +75,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+# How exports are written and read: quotes inside values are doubled, values may span lines and
+# keep their outer blanks, and empty text ("") differs from null (nothing).
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str | None = None,
                    schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV export with a header row.
+    """Read a CSV export by the column names of its header, in whatever order they stand.
 
-    With a known table name (or an explicit schema) the declared schema is used;
-    otherwise types are inferred.  A leading unnamed index column, as written by
-    spreadsheet tools, is dropped.
+    With a known table name (or an explicit schema) the declared columns are cast to their
+    types and others, such as an unnamed index column, are left out; otherwise types are
+    inferred and an index column is dropped.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
     declared = schema or (SCHEMAS.get(name) if name else None)
-    if declared is not None:
-        df = reader.schema(declared).csv(path)
-    else:
-        df = reader.option("inferSchema", True).csv(path)
-    for stray in ("_c0", "Unnamed: 0"):
-        if stray in df.columns:
-            df = df.drop(stray)
-    return df
+    # The parser hands on a missing value as this character, which no text has; by default it
+    # would be an empty text, and "" would become null too.
+    df = spark.read.options(**CSV_OPTIONS).option("nullValue", "\0").option("inferSchema", declared is None).csv(path)
+    if declared is None:
+        return df.drop("_c0", "Unnamed: 0")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared])
 
 
 class Inputs:
