@@ -1,22 +1,24 @@
 """Byte-level BPE encoding and decoding of documents.
 
-The tokenizers library encodes Arrow batches with a vocabulary given as ranks.  That library
-works on characters, so every byte stands for one printable character (the byte table);
-decoding reverses the table and joins the bytes of a whole text before reading them as UTF-8,
-because a character may be split between tokens.  Token ids are stored as training shards
-hold them: little-endian unsigned 32-bit integers in one binary value
-(``numpy.frombuffer(value, "<u4")``).
+The tokenizers library encodes Arrow batches with a vocabulary given as ranks.  Texts are cut
+into pieces first, and each task has the library encode a piece once and remembers its ids,
+as most pieces are words that return all the time.  That library works on characters, so every
+byte stands for one printable character (the byte table); decoding reverses the table and joins
+the bytes of a whole text before reading them as UTF-8, because a character may be split
+between tokens.  Token ids are stored as training shards hold them: little-endian unsigned
+32-bit integers in one binary value (``numpy.frombuffer(value, "<u4")``).
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +28,8 @@ from viewscope.llm.shared import map_text, read_table
 # How a text is cut into the pieces that are encoded separately.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# Characters encoded in one call: bounds the memory of the library's per-token records.
-CALL_CHARS = 1_000_000
+# Characters of pieces whose ids a task remembers before it starts anew: about 100 MB.
+KNOWN_CHARS = 4_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -61,21 +63,13 @@ def last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes] | N
 
 
 @lru_cache(maxsize=4)
-def tokenizer_json(path: str) -> str:
-    """A definition for the tokenizers library that encodes as the rank file at ``path`` says."""
+def bpe_model(path: str) -> tuple[dict[str, int], list[tuple[str, str]]]:
+    """Vocabulary and merges, in printable characters, that encode as the rank file at ``path`` says."""
     tokens, table = read_ranks(path), byte_table()
     ranks = {t: i for i, t in enumerate(tokens)}
     shown = {t: "".join(table[b] for b in t) for t in tokens}
     merges = [m for t in tokens if len(t) > 1 and (m := last_merge(t, ranks))]
-    return json.dumps({
-        "version": "1.0", "truncation": None, "padding": None, "added_tokens": [], "normalizer": None,
-        "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
-            {"type": "Split", "pattern": {"Regex": SPLIT_PATTERN}, "behavior": "Isolated", "invert": False},
-            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}]},
-        "post_processor": None, "decoder": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False},
-        "model": {"type": "BPE", "dropout": None, "unk_token": None, "continuing_subword_prefix": None,
-                  "end_of_word_suffix": None, "fuse_unk": False, "byte_fallback": False, "ignore_merges": True,
-                  "vocab": {shown[t]: i for t, i in ranks.items()}, "merges": [[shown[a], shown[b]] for a, b in merges]}})
+    return {shown[t]: i for t, i in ranks.items()}, [(shown[a], shown[b]) for a, b in merges]
 
 
 def rank_path(tokenizer_dir: str | None) -> str:
@@ -94,6 +88,27 @@ def character_starts(text: bytes, token_bytes: np.ndarray) -> np.ndarray:
     return character[np.cumsum(token_bytes) - token_bytes].astype("<u4")
 
 
+class PieceIds(dict):
+    """Packed token ids by piece; the tokenizers library encodes a piece when it is first asked for."""
+
+    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
+        from tokenizers.models import BPE
+
+        self.tokenize = BPE(vocabulary, merges, ignore_merges=True).tokenize
+        self.table = byte_table()
+        self.chars = 0
+
+    def __missing__(self, piece: str) -> bytes:
+        tokens = self.tokenize(piece.encode().decode("latin-1").translate(self.table))
+        self[piece] = packed = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        self.chars += len(piece)
+        return packed
+
+    def forget(self) -> None:
+        self.clear()
+        self.chars = 0
+
+
 def encode(docs: DataFrame, tokenizer_dir: str | None = None, text_column: str = "text") -> DataFrame:
     """Add the token ids of every whole text, without special tokens.
 
@@ -103,33 +118,23 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None, text_column: str =
     defaults to the environment variable TOKENIZER_DIR; only the Spark driver reads it.
     """
     path = rank_path(tokenizer_dir)
-    definition = docs.sparkSession.sparkContext.broadcast((tokenizer_json(path), [len(t) for t in read_ranks(path)]))
+    model = docs.sparkSession.sparkContext.broadcast((*bpe_model(path), [len(t) for t in read_ranks(path)]))
 
     def start():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        from tokenizers import Tokenizer
-
-        source, lengths = definition.value
-        tokenizer, lengths = Tokenizer.from_str(source), np.array(lengths)
-
-        def groups(texts):
-            group, size = [], 0
-            for text in texts:
-                if group and size + len(text) > CALL_CHARS:
-                    yield group
-                    group, size = [], 0
-                group.append(text)
-                size += len(text)
-            yield group
+        vocabulary, merges, lengths = model.value
+        known, lengths = PieceIds(vocabulary, merges), np.array(lengths)
+        split, ids_of = regex.compile(SPLIT_PATTERN).findall, known.__getitem__
 
         def compute(texts):
             counts, ids, starts = [], [], []
-            for group in groups([t or "" for t in texts]):
-                for text, encoding in zip(group, tokenizer.encode_batch_fast(group, add_special_tokens=False)):
-                    tokens = np.array(encoding.ids, "<u4")
-                    counts.append(len(tokens))
-                    ids.append(tokens.tobytes())
-                    starts.append(character_starts(text.encode(), lengths[tokens]).tobytes())
+            for text in texts:
+                packed = b"".join(map(ids_of, split(text or "")))
+                tokens = np.frombuffer(packed, "<u4")
+                counts.append(len(tokens))
+                ids.append(packed)
+                starts.append(character_starts((text or "").encode(), lengths[tokens]).tobytes())
+                if known.chars > KNOWN_CHARS:
+                    known.forget()
             return [pa.array(counts, pa.int64()), pa.array(ids, pa.binary()), pa.array(starts, pa.binary())]
 
         return compute
