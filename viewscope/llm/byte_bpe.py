@@ -28,8 +28,8 @@ from viewscope.llm.shared import map_text, read_table
 # How a text is cut into the pieces that are encoded separately.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# Characters of pieces whose ids a task remembers before it starts anew: about 100 MB.
-KNOWN_CHARS = 4_000_000
+# Characters of pieces whose ids a task remembers before it starts anew: about 25 MB.
+KNOWN_CHARS = 1_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:

@@ -12,6 +12,10 @@ from pyspark.sql import types as T
 from viewscope.session import run_folder
 
 
+# Rows whose texts and results a task holds as Python values at a time.
+SLICE_ROWS = 500
+
+
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
@@ -43,8 +47,10 @@ def map_text(docs: DataFrame, text_column: str, fields: list[T.StructField],
     def run(batches):
         compute = start()
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text_column)).to_pylist()
-            yield pa.RecordBatch.from_arrays(batch.columns + compute(texts), names=names)
+            for first in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(first, SLICE_ROWS)
+                texts = rows.column(rows.schema.get_field_index(text_column)).to_pylist()
+                yield pa.RecordBatch.from_arrays(rows.columns + compute(texts), names=names)
 
     return kept.mapInArrow(run, schema)
 
