@@ -24,7 +24,7 @@ def test_ranked_percentiles_across_many_ranges(spark):
     rng = np.random.default_rng(3)
     rows = [(int(g), float(x)) for g, x in zip(rng.integers(0, 3, 700), rng.normal(size=700).round(2))]
     df = spark.createDataFrame(rows, "g int, v double")
-    got = {r.g: r for r in stats.ranked_percentiles(df, ["g"], "v", [0.1, 0.5, 0.99], rows_per_range=40).collect()}
+    got = {r.g: r for r in stats.ranked_percentiles(df, ["g"], "v", [0.1, 0.5, 0.99], ranges=7).collect()}
     for g in range(3):
         vals = np.array([v for k, v in rows if k == g])
         want = np.percentile(vals, [10, 50, 99])

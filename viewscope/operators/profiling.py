@@ -169,14 +169,12 @@ def equal_width_bins(values: DataFrame, value: str, bins: int) -> DataFrame:
     return out.select("bin", "lower", "upper", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-def gaussian_density(values: DataFrame, value: str, points: int = 200,
-                     max_support: int = 1_000_000) -> DataFrame:
+def gaussian_density(values: DataFrame, value: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an equally spaced grid, Scott's bandwidth.
 
     ``h = s * n^(-1/5)`` with the sample deviation ``s``; the grid runs from
-    ``min - 3h`` to ``max + 3h``.  The kernel sum runs over the value histogram, whose
-    size is the number of distinct values (checked against ``max_support``); no rows
-    when ``n < 2`` or ``s = 0``.
+    ``min - 3h`` to ``max + 3h``.  Each distinct value adds its share to every
+    grid point, summed before the shuffle; no rows when ``n < 2`` or ``s = 0``.
     """
     spark = values.sparkSession
     empty = spark.createDataFrame([], "point int, x double, density double")
@@ -189,21 +187,14 @@ def gaussian_density(values: DataFrame, value: str, points: int = 200,
     if n < 2 or s is None or s == 0:
         return empty
     hist = present.groupBy(value).agg(F.count(F.lit(1)).alias("freq"))
-    support = hist.count()
-    if support > max_support:
-        raise ValueError(f"{support} distinct values exceed max_support={max_support}; bin first")
     h = s * n ** -0.2
     start = summary["lo"] - 3 * h
     step = (summary["hi"] + 3 * h - start) / (points - 1)
-    packed = hist.agg(F.collect_list(F.struct(F.col(value).cast("double").alias("a"),
-                                              F.col("freq").cast("double").alias("c"))).alias("support"))
-    grid = (packed.select("support", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
-                  .withColumn("x", F.lit(start) + (F.col("point") - 1) * F.lit(step)))
-    kernel_sum = F.aggregate(
-        "support", F.lit(0.0),
-        lambda acc, e: acc + e["c"] * F.exp(-F.pow((F.col("x") - e["a"]) / F.lit(h), 2) / 2))
+    x = F.lit(start) + (F.col("point") - 1) * F.lit(step)
     norm = n * h * math.sqrt(2 * math.pi)
-    return grid.select("point", "x", (kernel_sum / F.lit(norm)).alias("density"))
+    spread = hist.select(F.col(value).cast("double").alias("a"), "freq", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    kernel = F.col("freq") * F.exp(-F.pow((x - F.col("a")) / F.lit(h), 2) / 2)
+    return spread.groupBy("point").agg((F.sum(kernel) / F.lit(norm)).alias("density")).select("point", x.alias("x"), "density")
 
 
 def median_by(df: DataFrame, keys: list[str], value: str, alias: str = "median") -> DataFrame:

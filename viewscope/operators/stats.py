@@ -6,25 +6,21 @@ aggregate, and ``percentile`` then runs on the histogram with the counts as freq
 The shuffle is proportional to the number of distinct values, not to the number of rows,
 and a group that holds a third of the log costs no more than a small one.
 
-Fractional columns can have about one distinct value per row, so they take a sort-based
-path: rows are range-partitioned on (group, value), each partition is sorted, a row's
-rank is its partition's offset within the group plus its position in the partition, and
-only the order statistics the percentiles need are picked out.  No task holds more than
-one range partition.  Percentiles interpolate linearly between order statistics
+Fractional columns can have about one distinct value per row, so their histogram is
+range-partitioned on (group, value); running totals give the ranks of each value, and only
+the order statistics the percentiles need are picked out.  No task holds more than one
+range partition.  Percentiles interpolate linearly between order statistics
 (1, 2, 4, 8, 16, 100 give 2.5 and 14 for the quartiles).
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewscope.session import checkpoint_root
 
 QUARTILES = [0.25, 0.5, 0.75]
-ROWS_PER_RANGE = 1_000_000
 INTEGRAL = ("long", "integer", "short", "byte")
 
 
@@ -32,40 +28,44 @@ def is_integral(df: DataFrame, value: str) -> bool:
     return df.schema[value].dataType.typeName() in INTEGRAL
 
 
-def ranked_percentiles(df: DataFrame, keys: list[str], value: str, qs: list[float],
-                       rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """``keys + [_p0, _p1, ...]``: exact percentiles by range partitioning (any value type).
+def running_totals(counts: DataFrame, keys: list[str], value: str, columns: list[str], ranges: int | None = None) -> DataFrame:
+    """Adds ``<column>_upto`` for each of ``columns``: its sum over the group's rows up to this ``value``.
 
-    ``keys`` must not be empty.
+    ``counts`` has one row per group and value.  Rows are dealt by ranges of (group, value),
+    and each range starts from the totals of those before it, so no task holds a whole group.
+    """
+    checkpoint_root(counts.sparkSession)
+    dealt = counts.repartitionByRange(*([ranges] if ranges else []), *keys, value).withColumn("_range", F.spark_partition_id())
+    # Range limits come from a sample, so the dealt rows are stored before they are read twice.
+    dealt = dealt.checkpoint()
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = dealt.groupBy(*keys, "_range").agg(*[F.sum(c).alias(f"_{c}") for c in columns])
+    before = before.select(*keys, "_range", *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in columns])
+    inside = Window.partitionBy(*keys, "_range").orderBy(value)
+    summed = dealt.select("*", *[F.sum(c).over(inside).alias(f"{c}_upto") for c in columns]).join(before, [*keys, "_range"])
+    return summed.select(*counts.columns, *[(F.col(f"{c}_upto") + F.col(f"_{c}")).alias(f"{c}_upto") for c in columns])
+
+
+def ranked_percentiles(df: DataFrame, keys: list[str], value: str, qs: list[float], ranges: int | None = None) -> DataFrame:
+    """``keys + [n, _p0, _p1, ...]``: exact percentiles by range partitioning (any value type).
+
+    Equal values are counted first, so a value that most rows share costs one row.  ``keys``
+    must not be empty.
     """
-    checkpoint_root(df.sparkSession)
-    d = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    n_rows = d.count()
-    parts = max(1, math.ceil(n_rows / rows_per_range))
-    ordered = (d.repartitionByRange(parts, *keys, "_v").sortWithinPartitions(*keys, "_v")
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_pos", F.monotonically_increasing_id()))
-    # The positions must stay those of one sorted pass, so the sorted run is materialised.
-    ordered = ordered.checkpoint()
-    runs = ordered.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
-    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_offset", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-    sizes = runs.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    targets = sizes.select(*keys, "_n", F.posexplode(F.array(*[F.lit(float(q)) for q in qs])).alias("_qi", "_q"))
-    targets = targets.withColumn("_r", F.col("_q") * (F.col("_n") - 1))
-    wanted = targets.select(*keys, F.explode(F.array_distinct(F.array(
-        F.floor("_r").cast("long"), F.ceil("_r").cast("long")))).alias("_rank"))
-    ranked = ordered.join(F.broadcast(runs), ["_pid", *keys]).withColumn(
-        "_rank", F.col("_offset") + F.col("_pos") - F.col("_first"))
-    picked = ranked.join(F.broadcast(wanted.distinct()), [*keys, "_rank"]).select(*keys, "_rank", "_v")
-    lo = picked.select(*keys, F.col("_rank").alias("_lo_rank"), F.col("_v").alias("_lo"))
-    hi = picked.select(*keys, F.col("_rank").alias("_hi_rank"), F.col("_v").alias("_hi"))
-    t = (targets.withColumn("_lo_rank", F.floor("_r").cast("long")).withColumn("_hi_rank", F.ceil("_r").cast("long"))
-                .join(lo, [*keys, "_lo_rank"]).join(hi, [*keys, "_hi_rank"]))
-    frac = F.col("_r") - F.col("_lo_rank")
-    t = t.withColumn("_pv", F.col("_lo") + frac * (F.col("_hi") - F.col("_lo")))
-    out = t.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_qi", "_pv"))).alias("_picked"))
-    return out.select(*keys, *[F.col("_picked")[i]["_pv"].alias(f"_p{i}") for i in range(len(qs))])
+    counts = value_histogram(df.select(*keys, F.col(value).cast("double").alias("_v")), keys, "_v")
+    sizes = counts.groupBy(*keys).agg(F.sum("freq").alias("n"))
+    rows = running_totals(counts, keys, "_v", ["freq"], ranges).join(sizes, keys)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("freq_upto")) & (rank >= F.col("freq_upto") - F.col("freq")), F.col("_v")))
+
+    picked = []
+    for i, q in enumerate(qs):
+        rank = F.lit(float(q)) * (F.col("n") - 1)
+        picked += [at(F.floor(rank)).alias(f"_lo{i}"), at(F.ceil(rank)).alias(f"_hi{i}"), F.max(rank - F.floor(rank)).alias(f"_part{i}")]
+    found = rows.groupBy(*keys).agg(F.max("n").alias("n"), *picked)
+    return found.select(*keys, "n", *[(F.col(f"_lo{i}") + F.col(f"_part{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"_p{i}")
+                                      for i in range(len(qs))])
 
 
 def value_histogram(df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -84,10 +84,7 @@ def percentiles(df: DataFrame, keys: list[str], value: str, qs: list[float],
     if not keys:
         return percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value, qs, prefix).drop("_all")
     if not is_integral(df, value):
-        ranked = ranked_percentiles(df, keys, value, qs)
-        counts = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        joined = counts.join(ranked, keys, "inner")
-        return joined.select(*keys, "n", *[F.col(f"_p{i}").alias(f"{prefix}{i}") for i in range(len(qs))])
+        return ranked_percentiles(df, keys, value, qs).select(*keys, "n", *[F.col(f"_p{i}").alias(f"{prefix}{i}") for i in range(len(qs))])
     hist = value_histogram(df, keys, value)
     out = hist.groupBy(*keys).agg(_percentiles(value, qs).alias("_qs"),
                                   F.sum("freq").alias("n"))

@@ -12,25 +12,14 @@ from pyspark.sql import functions as F
 from viewscope.functions.text import word_runs
 from viewscope.operators.events import distinct_videos
 
-# Stop-word lists are short function-word lists; they are inlined into the plan.
-MAX_STOP_WORDS = 100_000
-
-
-def stop_word_list(stop_words: DataFrame) -> list[str]:
-    """The stop words as a list, after checking that the list is of a bounded size."""
-    n = stop_words.count()
-    if n > MAX_STOP_WORDS:
-        raise ValueError(f"{n} stop words exceed {MAX_STOP_WORDS}")
-    return sorted(r.word for r in stop_words.select("word").distinct().collect() if r.word is not None)
-
 
 def title_terms(videos: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``video_id, terms``: lower-case word runs of each distinct video's title minus stop words."""
-    listed = stop_word_list(stop_words) if stop_words is not None else []
-    stops = F.array(*[F.lit(w) for w in listed]) if listed else None
-    words = word_runs("title")
-    terms = F.filter(words, lambda w: ~F.array_contains(stops, w)) if stops is not None else words
-    return distinct_videos(videos).select("video_id", terms.alias("terms"))
+    words = distinct_videos(videos).select("video_id", F.posexplode_outer(word_runs("title")).alias("pos", "term"))
+    stops = stop_words.where("word IS NOT NULL").select(F.col("word").alias("term"), F.lit(True).alias("is_stop")).distinct()
+    kept = F.when(F.col("term").isNotNull() & F.col("is_stop").isNull(), F.struct("pos", "term"))
+    terms = words.join(stops, "term", "left").groupBy("video_id").agg(F.sort_array(F.collect_list(kept)).alias("t"))
+    return terms.select("video_id", F.col("t.term").alias("terms"))
 
 
 def noun_lemmas(terms: DataFrame, lexicon: DataFrame) -> DataFrame:
