@@ -177,6 +177,17 @@ def test_boilerplate_lines_of_a_site(spark, empty):
     assert line_dedup.drop_boilerplate(empty).count() == 0
 
 
+def test_copies_of_an_article_are_not_boilerplate(spark):
+    """Articles are made up: a third of the site's pages are copies of one, some with another last word."""
+    pick = random.Random(3)
+    prose = lambda: "\n".join(" ".join("".join(pick.choices("aeioulnrst", k=6)) for _ in range(12)) for _ in range(100))
+    article = prose()
+    texts = [article] * 12 + [f"{article} {word}" for word in ("one", "two", "three", "four", "five", "six", "seven", "eight")] + [prose() for _ in range(40)]
+    pages = [(i, f"Menu\n{text}", "site") for i, text in enumerate(texts)]
+    cleaned = line_dedup.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["text"] for r in cleaned} == dict(enumerate(texts))
+
+
 def test_token_totals_follow_inserts_deletes_and_revisions(spark, tmp_path):
     table = lambda rows: spark.createDataFrame(rows, "source string, lang string, tokenizer string, n_tokens long")
     path = str(tmp_path)

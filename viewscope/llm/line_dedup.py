@@ -1,7 +1,8 @@
 """Boilerplate lines by their frequency within a site.
 
 A line that stands on a large part of a site's pages, such as a menu entry or a notice, is
-boilerplate there, however rare it is elsewhere.
+boilerplate there, however rare it is elsewhere.  Copies and near copies of a page count as one
+page, or the text of an article that a site holds often would pass as boilerplate.
 """
 
 from __future__ import annotations
@@ -9,23 +10,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewscope.llm.shared import read_table, stage_table
+from viewscope.llm.shared import connected_components, read_table, stage_table
+from viewscope.llm.simhash import add_fingerprints, link_fingerprints
 
 
 def line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
-def boilerplate_lines(docs: DataFrame, site: str, max_ratio: float, min_pages: int, text_column: str = "text") -> DataFrame:
-    """``site, lines``: hashes of the lines on more than ``max_ratio`` of the site's pages.
+def distinct_pages(docs: DataFrame, site: str, text_column: str) -> DataFrame:
+    """``site, page, lines``: for each row, the near-duplicate group of its text and its line hashes.
 
-    A page counts once for each different line.  The list of a site is short by construction:
-    its pages hold, on average, at least ``max_ratio`` of the listed lines each.
+    Groups are those that near-duplicate removal makes with its usual settings.
     """
     pages = docs.where(F.col(site).isNotNull()).select(F.col(site).alias("site"), F.col(text_column).alias("text"))
-    totals = pages.groupBy("site").agg(F.count("*").alias("n_pages"))
     lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(" \t\r")) != ""), line_hash))
-    counts = (pages.select("site", F.explode(lines).alias("line")).groupBy("site", "line")
+    own = stage_table(add_fingerprints(pages, 4).select("site", "simhash", lines.alias("lines")), "page-lines")
+    groups = connected_components(link_fingerprints(own.select("simhash").distinct(), 4), "a", "b")
+    return (own.join(groups, own["simhash"] == groups["node"], "left")
+            .select("site", F.coalesce("component", "simhash").alias("page"), "lines"))
+
+
+def boilerplate_lines(docs: DataFrame, site: str, max_ratio: float, min_pages: int, text_column: str = "text") -> DataFrame:
+    """``site, lines``: hashes of the lines on more than ``max_ratio`` of the site's pages.
+
+    A page counts once for each different line, and copies of a page count as one.  The list of
+    a site is short by construction: its pages hold, on average, at least ``max_ratio`` of the
+    listed lines each.
+    """
+    pages = distinct_pages(docs, site, text_column)
+    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("n_pages"))
+    counts = (pages.select("site", "page", F.explode("lines").alias("line")).distinct().groupBy("site", "line")
               .agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
     frequent = counts.join(totals, "site").where(F.col("n") > F.col("n_pages") * max_ratio)
     return frequent.groupBy("site").agg(F.collect_set("line").alias("lines"))
