@@ -220,6 +220,12 @@ def test_language_model_learns_and_keeps_exact_counts(spark, documents, empty):
     assert pitman_yor.score_documents(empty.selectExpr("doc_id", "text", "true AS held_out")).count() == 0
 
 
+def test_language_model_keeps_both_halves_of_a_doubled_table(spark):
+    docs = spark.createDataFrame([(i, "some words " * i, False) for i in range(1, 5)], "doc_id long, text string, held_out boolean")
+    scores = pitman_yor.score_documents(docs.union(docs)).collect()
+    assert Counter((r["doc_id"], r["n_tokens"]) for r in scores) == {(i, 2 * i + 1): 2 for i in range(1, 5)}
+
+
 def test_probabilities_of_all_words_add_up(spark):
     """After each context the known words and one unknown word share the whole probability."""
     text = "a b a c a b b c a"

@@ -18,6 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,7 +115,7 @@ class Restaurants:
 
 def deal(docs: DataFrame, model, buckets: int) -> DataFrame:
     """Tokens of ``doc_id, text, held_out`` by bucket: few rows with compact arrays."""
-    def send(texts, ids, held, frequent):
+    def send(chunk, texts, ids, held, frequent):
         sizes = np.array([len(t) for t in texts])
         codes, doc = np.concatenate(texts), np.repeat(np.arange(len(texts), dtype=np.uint16), sizes)
         before = np.concatenate([[np.uint64(END)], codes[:-1]])  # a text begins after an end
@@ -124,7 +125,6 @@ def deal(docs: DataFrame, model, buckets: int) -> DataFrame:
         order = np.argsort(codes)
         order = order[np.argsort(bucket[order], kind="stable")]
         codes, doc, context, bucket = codes[order], doc[order], context[order], bucket[order]
-        chunk = xxhash.xxh64_intdigest(np.concatenate([np.array([i or 0 for i in ids]), codes.view(np.int64)[:1000]]).tobytes()) >> 1
         bounds = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(codes))
         for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
             words, n = np.unique(codes[a:b], return_counts=True)
@@ -134,7 +134,8 @@ def deal(docs: DataFrame, model, buckets: int) -> DataFrame:
                    "doc_ids": [ids[i] for i in present], "held_out": [held[i] for i in present]}
 
     def run(batches):
-        frequent = model.value
+        # Task and running number tell chunks apart, also those with equal documents.
+        frequent, chunk = model.value, TaskContext.get().partitionId() << 32
         for batch in batches:
             texts, ids, held, size = [], [], [], 0
             rows = list(zip(batch.column("text"), batch.column("doc_id").to_pylist(), batch.column("held_out").to_pylist()))
@@ -144,9 +145,10 @@ def deal(docs: DataFrame, model, buckets: int) -> DataFrame:
                 held.append(out)
                 size += len(texts[-1])
                 if size >= CHUNK_TOKENS or len(texts) == CHUNK_DOCS or i == len(rows) - 1:
-                    sent = list(send(texts, ids, held, frequent))
+                    sent = list(send(chunk, texts, ids, held, frequent))
                     yield pa.RecordBatch.from_pylist(sent, schema=SCHEMA)
                     texts, ids, held, size = [], [], [], 0
+                    chunk += 1
 
     return docs.mapInArrow(run, DEALT)
 
