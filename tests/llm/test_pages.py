@@ -34,6 +34,17 @@ def test_articles_of_marked_and_unmarked_templates(spark):
     assert (texts[20], texts[21], texts[22], texts[23]) == ("", "", "plain text", "no article here")
 
 
+def test_layout_named_after_its_sidebar_keeps_the_article(spark):
+    story = "<article class='post has-comments'><p>Story {0} is told here.</p></article>"
+    rest = "<div class=sidebar><article><p>Teaser {0}</p></article></div><div id=comments><article><p>Reader {0}</p></article></div>"
+    layouts = ["<body class='single right-sidebar'>" + story + rest, "<body><div class='content-with-sidebar'>" + story + rest + "</div>",
+               "<body><form id=search-form><main class='no-sidebar'>" + story + "</main>" + rest + "</form>"]
+    rows = [(10 * k + i, f"http://host{k}/", f"<html><head><meta charset=utf-8></head>{layout.format(i)}</body></html>")
+            for k, layout in enumerate(layouts) for i in range(4)]
+    found = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {n: f"Story {n % 10} is told here." for n, _, _ in rows}
+
+
 def test_wrapper_has_repeated_and_optional_parts(spark):
     rows = [(i, "http://a/", f"<div><p>{i}</p>{'<p>more</p>' * i}{'<hr>' if i == 2 else ''}</div>") for i in range(3)]
     wrapper = infer_wrappers(spark.createDataFrame(rows, "page_id long, url string, html string")).first()

@@ -88,9 +88,54 @@ def read_page(source: str | None) -> Element:
         if tag not in VOID:
             stack.append(element)
     stack[-1].parts.append(source[at:])
+    open_layout(root)
     return root
 
 
+def without_aside_names(label: str) -> str:
+    """``label`` of a layout element: without the names that would make it an aside; a form is a div."""
+    tag, *names = label.split(" ")
+    tag = "div" if tag in ("form", "header") else tag
+    return " ".join([tag, *(n for n in names if not set(re.split(r"[^a-z]+", n)) & (ASIDE_NAMES | {"header"}))])
+
+
+def open_layout(root: Element):
+    """Relabel elements that are named like an aside but hold the page's article.
+
+    Page, body and main elements are never asides.  Others, such as "content-with-sidebar", are
+    layout if an article or main element in them has more text than all that is not in asides;
+    so comments and teasers, which can be article elements too, stay asides.
+    """
+    hidden = []
+
+    def size(element: Element, path: list[Element], out: bool) -> int:
+        """Characters outside of asides; notes main and article elements that are in one."""
+        own = 0
+        for part in element.parts:
+            if isinstance(part, str):
+                own += len(part.strip())
+                continue
+            tag = part.label.split(" ", 1)[0]
+            if tag in ("html", "body", "main"):
+                part.label = without_aside_names(part.label)
+            if tag in ASIDE_TAGS - {"form"}:
+                continue
+            aside = is_aside(part.label, False)
+            inner = size(part, path + [part], out or aside)
+            if (out or aside) and tag in MAIN_TAGS:
+                hidden.append((inner, path + [part]))
+            own += 0 if aside else inner
+        return own
+
+    seen = size(root, [], False)
+    if hidden:
+        most, path = max(hidden, key=lambda found: found[0])
+        if most > seen:
+            for element in path:
+                if is_aside(element.label, False):
+                    element.label = without_aside_names(element.label)
+
+
 def is_aside(label: str, inside: bool) -> bool:
     """Whether an element is no part of an article; a header counts as one only outside of it."""
     tag, _, names = label.partition(" ")
