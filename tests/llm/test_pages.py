@@ -52,6 +52,13 @@ def test_wrapper_has_repeated_and_optional_parts(spark):
     assert '["p", false, true, -1' in wrapper["wrapper"] and '["hr", true' in wrapper["wrapper"]
 
 
+def test_wrapper_is_as_large_as_the_template(spark):
+    body = "<article id='post-{0}' class='post-{0} post'><p>Story {0}</p></article><div id='comment-{0}'><p>Reader {0}</p></div>"
+    pages = spark.createDataFrame([(i, "http://a/", page(body.format(i))) for i in range(60)], "page_id long, url string, html string")
+    assert infer_wrappers(pages).first()["wrapper"].count('"article') == 1
+    assert {r["text"] for r in extract_articles(pages).collect()} == {f"Story {i}" for i in range(60)}
+
+
 def test_empty_pages(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert extract_articles(empty).count() == 0 and judge_pages(empty).count() == 0

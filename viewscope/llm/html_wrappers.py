@@ -40,6 +40,8 @@ ASIDE_TAGS = set("nav footer aside form button dialog menu".split())
 ASIDE_NAMES = set("nav navigation navbar menu breadcrumb breadcrumbs sidebar footer contentinfo complementary search ad ads advert adverts "
                   "advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent notice alert popup modal newsletter "
                   "subscribe subscription signup login share sharing social related recommended comment comments respond discussion".split())
+# Columns of a layout grid, such as col-md-8: numbered, but the same on every page.
+GRID = re.compile(r"(?:col|cols|column|columns|grid|span|width|w|size)(?:-[a-z]+)*-?\d{1,2}")
 SLOT = -1
 
 
@@ -52,9 +54,17 @@ class Element:
         self.label, self.parts = label, []
 
 
+def shared_name(name: str) -> str:
+    """A name without what may differ on each page: of one with digits, such as post-123, only known words stay."""
+    if name.isalpha() or not re.search(r"\d", name) or GRID.fullmatch(name):
+        return name
+    return "-".join(w for w in re.split(r"[^a-z]+", name) if w in ASIDE_NAMES or w == "header")
+
+
 def label_of(tag: str, attributes: str) -> str:
+    """Tag and names of an element, equal on all pages of a template."""
     names = " ".join(html.unescape(m.strip("\"'")) for m in NAMED.findall(attributes)) if attributes else ""
-    return f"{tag} {' '.join(names.lower().split())}".strip()
+    return " ".join([tag, *filter(None, map(shared_name, names.lower().split()))])
 
 
 def read_page(source: str | None) -> Element:
