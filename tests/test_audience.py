@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -10,7 +11,6 @@ from tests.conftest import data_root
 from tests.helpers import assert_same
 from viewscope.operators.events import valid_events
 from viewscope.operators.profiling import gaussian_density
-from viewscope.operators.sequences import Encoder
 from viewscope.operators.stats import percentiles
 from viewscope.operators.titles import title_terms
 from viewscope.plans import audience as A
@@ -84,8 +84,19 @@ def test_titles_keep_word_order_and_repeats_without_stop_words(spark):
     assert {r["video_id"]: r["terms"] for r in title_terms(videos, stops).collect()} == {1: ["cat", "cat"], 2: [], 3: [], 4: []}
 
 
-def test_encoding_stops_at_the_limit():
-    encoder = Encoder([("[UNK]", 3, None, None), ("a", 4, None, None), ("b", 5, None, None), ("ab", 6, "a", "b")])
-    text = "[CLS] ab a [SEP] b_x [CLS]"
-    assert encoder.history(text, 99) == [0, 6, 4, 1, 5, 3, 0]
-    assert [encoder.history(text, n) for n in range(1, 5)] == [[0], [0, 6], [0, 6, 4], [0, 6, 4, 1]]
+def test_channels_are_chosen_by_the_viewers_they_add(spark):
+    """Viewers and channels are made up: three channels with viewers abc, ab and cd, and a random segment."""
+    pick = random.Random(1)
+    rows = [("female", 1, author, ord(viewer)) for author, viewers in enumerate(["abc", "ab", "cd"], 1) for viewer in viewers]
+    plays = {(pick.randrange(30), pick.randrange(1000, 1080)) for _ in range(300)}
+    rows += [("male", 2, author, viewer) for author, viewer in plays]
+    got = A.choose_by_reach(spark.createDataFrame(rows, "sex string, age_class int, author_id long, viewer_uid long")).collect()
+    assert [tuple(r)[2:] for r in got if r["sex"] == "female"] == [(1, 1, 3, 3, 0.75), (2, 3, 1, 4, 1.0)]
+    reached, everyone, expected = set(), {v for _, v in plays}, []
+    for step in range(1, 11):
+        n, author = min((-len({v for a, v in plays if a == b} - reached), b) for b in range(30))
+        if n == 0:
+            break
+        reached |= {v for a, v in plays if a == author}
+        expected.append((step, author, -n, len(reached), len(reached) / len(everyone)))
+    assert [tuple(r)[2:] for r in got if r["sex"] == "male"] == expected

@@ -54,13 +54,27 @@ def test_search_scores_each_iteration_count_like_a_fit_of_its_own(spark, planted
     assert abs(np.mean(alone) - results[0]["mean_accuracy"]) < 1e-9
 
 
-def test_category_rates_cover_rare_and_unseen_values(spark, planted):
-    train = spark.createDataFrame(planted[["viewer_uid", *CATEGORICAL_FEATURES, "male"]])
+def test_saved_encoder_covers_rare_and_unseen_values(spark, planted):
+    frame = planted.assign(label=planted["male"])
+    model = json.loads(boosting.fit_each(spark, frame, 2, [(-1, 3, 0.1, 2)]).first()["model"])
+    train = spark.createDataFrame(planted[["viewer_uid", *CATEGORICAL_FEATURES]])
     viewers = train.limit(1).withColumn("top_category", F.lit("never seen")).union(train.where("top_category = 'Авто'").limit(1))
-    rates = {r["value"]: r["rate"] for r in boosting.encode_categories(train, viewers, {"rate": "male = 1"}).where("column_name = 'top_category'").collect()}
+    encoded = boosting.encode_categories(viewers, model["rates"], ["rate"]).where("column_name = 'top_category'")
+    rates = {r["value"]: r["rate"] for r in encoded.collect()}
     assert abs(rates["never seen"] - planted["male"].mean()) < 1e-9 and rates["Авто"] > 0.9
 
 
+def test_loss_is_that_of_the_saved_model(spark, planted):
+    """The last loss equals one worked out from the reloaded model on the training rows."""
+    frame = planted.assign(label=planted["age"], weight=np.where(planted["age"] == 1, 2.0, 0.5))
+    model = json.loads(boosting.fit_each(spark, frame, 4, [(-1, 12, 0.1, 3)]).first()["model"])
+    bins = boosting.binned(boosting.model_inputs(frame, model["rates"]), model["edges"])
+    margins = sum(0.1 * boosting.tree_values(tree, 4, bins) for tree in model["trees"])
+    chance = boosting.probabilities(margins)[frame["label"], np.arange(len(frame))]
+    assert model["loss"][-1] == pytest.approx(-(frame["weight"] * np.log(chance)).sum() / frame["weight"].sum())
+    assert model["loss"][-1] < model["loss"][0]
+
+
 def test_artefacts_follow_changed_input(spark, tmp_path):
     """Reversed age classes give new class weights, though no row count changes."""
     import os

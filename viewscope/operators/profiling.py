@@ -159,8 +159,10 @@ def equal_width_bins(values: DataFrame, value: str, bins: int) -> DataFrame:
     else:
         guess = F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int") + 1,
                                    F.lit(1)), F.lit(bins))
-        b = (F.when(v < lower_of(guess), guess - 1)
-              .when((guess < bins) & (v >= upper_of(guess)), guess + 1)
+        # Bounds are fractions: compare multiples, as the bounds themselves may be rounded.
+        place, span = (v - F.lit(lo)) * bins, F.lit(hi - lo)
+        b = (F.when(place < (guess - 1) * span, guess - 1)
+              .when((guess < bins) & (place >= guess * span), guess + 1)
               .otherwise(guess))
     counts = hist.select(b.alias("bin"), "freq").groupBy("bin").agg(F.sum("freq").alias("n"))
     grid = hist.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewscope.functions import timecols as tc
@@ -93,6 +93,26 @@ SELECT viewer_uid, count(*) AS n_events, count(*) FILTER (ua_device_type = 'smar
 FROM events GROUP BY viewer_uid""")
 
 
+def log_completeness_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date and days waited: plays that arrived then, those so far, and their share of the date's plays.
+
+    Both days are Moscow dates; ``ingested_at`` is an instant, three hours behind in UTC.
+    """
+    arrived = F.expr("date_from_unix_date(int(floor((unix_seconds(ingested_at) + 10800) / 86400)))")
+    daily = events(spark, data_dir).groupBy("date", F.datediff(arrived, F.col("date")).alias("delay_days")).agg(F.count("*").alias("n_events"))
+    day = Window.partitionBy("date")
+    return (daily.withColumn("n_arrived", F.sum("n_events").over(day.orderBy("delay_days")))
+            .withColumn("share_arrived", F.col("n_arrived") / F.sum("n_events").over(day)))
+
+
+LOG_COMPLETENESS_BY_DELAY_SQL = with_events_sql("""
+, d AS (SELECT date, CAST(CAST(CAST(ingested_at AS TIMESTAMP) + INTERVAL 3 HOUR AS DATE) - date AS INTEGER) AS delay_days, count(*) AS n_events
+        FROM (SELECT CAST(event_timestamp AS DATE) AS date, ingested_at FROM events) GROUP BY ALL)
+SELECT date, delay_days, n_events, CAST(sum(n_events) OVER (PARTITION BY date ORDER BY delay_days) AS BIGINT) AS n_arrived,
+       sum(n_events) OVER (PARTITION BY date ORDER BY delay_days) / sum(n_events) OVER (PARTITION BY date) AS share_arrived
+FROM d""")
+
+
 def import_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The raw labelled log from CSV exports ``watch_events``, ``videos`` and ``viewer_targets`` in ``folder``.
 
