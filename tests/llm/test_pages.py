@@ -45,6 +45,25 @@ def test_layout_named_after_its_sidebar_keeps_the_article(spark):
     assert {r["page_id"]: r["text"] for r in found} == {n: f"Story {n % 10} is told here." for n, _, _ in rows}
 
 
+def test_layouts_that_only_mention_an_aside(spark):
+    layouts = ["<div class='content-with-sidebar'><p>Story {0} begins.</p><p>It ends.</p></div><div class='post-comments'><p>Reader {0} has much more to say</p></div>",
+               "<div id=content class=has-comments><p>Story {0} begins.</p><p>It ends.</p></div><div class='ad-slot'>Buy {0}</div>",
+               "<article><p>Story {0} begins.</p><div class='social-policy'><p>It ends.</p></div><div class='share-buttons'>Share {0}</div></article>"]
+    rows = [(10 * k + i, f"http://host{k}/", page(layout.format(i))) for k, layout in enumerate(layouts) for i in range(4)]
+    found = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {n: f"Story {n % 10} begins.\nIt ends." for n, _, _ in rows}
+
+
+def test_deep_truncated_and_very_long_pages(spark):
+    attributes = " ".join(f'data-x{i}="a > b"' for i in range(500))
+    pages = ["<article><p>Story</p></article><div " + attributes, "<article><p>Story</p></article><a href='", "<div>" * 100_000 + "Story", "<span>" * 100_000 + "Story" + "</p>" * 50_000,
+             "<article>" + "<h2>Head</h2><p>Text</p>" * 20_000 + "</article>", "<" * 50_000 + "Story", "<a \"" * 50_000]
+    rows = [(i, f"http://host{i % 5}/", source) for i, source in enumerate(pages)] + [(len(pages), "http://host2/", "<div>" * 60_000 + "<p>Story")]
+    found = {r["page_id"]: r["text"] for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in (0, 1, 2, 3, 7)] == ["Story"] * 5 and found[4] == "\n".join(["Head", "Text"] * 20_000)
+    assert found[5] == "<" * 49_999 and found[6] == ""
+
+
 def test_wrapper_has_repeated_and_optional_parts(spark):
     rows = [(i, "http://a/", f"<div><p>{i}</p>{'<p>more</p>' * i}{'<hr>' if i == 2 else ''}</div>") for i in range(3)]
     wrapper = infer_wrappers(spark.createDataFrame(rows, "page_id long, url string, html string")).first()
@@ -90,7 +109,7 @@ def test_blocks_follow_redirects_and_canonical_links_unless_allowed(spark):
         (3, "http://third.org/b?q=1", '<META http-equiv=refresh content="0; url=https://mirror.org/a">'),
         (4, "http://c.org/fr/x", ""), (5, "http://d.org/y", link("http://c.org/fr/x")), (6, "http://e.org/z", link("http://d.org/y")),
         (7, "http://shop.net/q", link("http://d.org/y")), (8, "http://Example.NET/en/k?a", ""), (9, "http://badexample.com/de/", ""),
-        (10, None, None), (11, "example.com/de/", ""), (12, "http://x.net", link("/home")), (1, "http://x.example.com/de/1", ""),
+        (10, None, None), (11, "example.com/de/", ""), (12, "http://x.net", link("/home")), (13, "https://f.org/w", link("//x.example.com/de/1")), (1, "http://x.example.com/de/1", ""),
     ]
     found = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in
              judge_pages(spark.createDataFrame([p + ("h", 1, "p") for p in pages], SCHEMA)).collect()}

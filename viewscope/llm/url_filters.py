@@ -65,13 +65,14 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 def declared_aliases(pages: DataFrame) -> DataFrame:
     """``source, target``: the canonical link and the refresh redirect that each page declares.
 
-    Targets are absolute or start with ``/``; others are ignored.
+    Targets are absolute, start with ``//`` and a host, or with ``/``; others are ignored.
     """
     link = F.regexp_extract("html", r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0)
     refresh = F.regexp_extract("html", r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0)
     targets = F.array(F.regexp_extract(link, r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1),
                       F.regexp_extract(refresh, r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1))
-    target = F.when(F.col("target").startswith("/"), F.concat(F.regexp_extract("url", r"^.*?://[^/?#]*", 0), "target")).otherwise(F.col("target"))
+    target = F.when(F.col("target").startswith("//"), F.concat(F.regexp_extract("url", r"^(.*?:)//", 1), "target")).when(
+        F.col("target").startswith("/"), F.concat(F.regexp_extract("url", r"^.*?://[^/?#]*", 0), "target")).otherwise(F.col("target"))
     return (pages.select("url", F.explode(F.array_remove(targets, "")).alias("target"))
             .select(F.col("url").alias("source"), target.alias("target")))
 
