@@ -188,9 +188,21 @@ def test_copies_of_an_article_are_not_boilerplate(spark):
     assert {r["doc_id"]: r["text"] for r in cleaned} == dict(enumerate(texts))
 
 
+@pytest.mark.parametrize("menu_lines", [5, 20, 60, 150])
+def test_menus_longer_than_the_pages_are_removed(spark, menu_lines):
+    """Pages are made up: all share a menu and differ in two lines."""
+    menu = "\n".join(f"entry {i} of the menu leads to part {i * i}" for i in range(menu_lines))
+    pages = [(i, f"{menu}\nstory {i} of the day\nby writer {i * 7}", "site") for i in range(200)]
+    cleaned = line_dedup.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["text"] for r in cleaned} == {i: f"story {i} of the day\nby writer {i * 7}" for i in range(200)}
+
+
 def test_token_totals_follow_inserts_deletes_and_revisions(spark, tmp_path):
     table = lambda rows: spark.createDataFrame(rows, "source string, lang string, tokenizer string, n_tokens long")
     path = str(tmp_path)
+    assert token_rollups.totals(spark, path).count() == 0
+    token_rollups.commit_batch(token_rollups.changes(None, table([])), path, "0")
+    assert token_rollups.totals(spark, path).count() == 0
     first = [("a", "en", "v1", 5), ("a", "en", "v1", 7), ("b", None, "v1", 3), ("b", None, "v1", None)]
     token_rollups.commit_batch(token_rollups.changes(None, table(first)), path, "1")
     token_rollups.commit_batch(token_rollups.changes(None, table(first)), path, "1")  # delivered twice

@@ -58,9 +58,12 @@ def commit_batch(signed: DataFrame, path: str, batch_id: str) -> None:
 def totals(spark: SparkSession, path: str) -> DataFrame:
     """``source, lang, tokenizer, n_documents, n_tokens`` over all committed batches.
 
-    Groups whose documents are all deleted are left out.
+    Groups whose documents are all deleted are left out; before the first commit there are none.
     """
-    counted = commits(spark, path).groupBy("batch_id").agg(F.min_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+    known = commits(spark, path)
+    if known is None:
+        return spark.createDataFrame([], "source string, lang string, tokenizer string, n_documents long, n_tokens long")
+    counted = known.groupBy("batch_id").agg(F.min_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
     return (spark.read.parquet(f"{path}/deltas").join(counted, "attempt", "left_semi").groupBy(*GROUP)
             .agg(F.sum("n_documents").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")).where("n_documents != 0"))
 
