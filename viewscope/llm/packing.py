@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewscope.llm.byte_bpe import encode
 from viewscope.llm.shared import read_table
+from viewscope.llm.token_ids import add_token_ids
 
 WINDOW_TOKENS, END_ID = 1024, 0
 # Windows that a group fills: more of them leave a smaller share of padding.
@@ -157,5 +157,5 @@ def pack(docs: DataFrame, capacity: int = WINDOW_TOKENS, end_id: int = END_ID) -
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces in training windows, with a checksum of their token ids."""
-    coded = encode(read_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "token_ids")
-    return pack(coded).select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    coded = add_token_ids(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return pack(coded.drop("text")).select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
