@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from viewscope.llm.byte_bpe import byte_table
-from viewscope.llm.tokenizer_alignment import PIECE_FILE, linked_pairs, piece_bytes, score_links, shared_cuts
+from viewscope.llm.tokenizer_alignment import PIECE_FILE, align, linked_pairs, piece_bytes, score_links, shared_cuts
 
 SCHEMA = "doc_id long, text string, pairs int, N_A string, best int"
 
@@ -30,10 +30,16 @@ def rows() -> list[tuple]:
 
 def test_shared_cuts_are_all_common_ends():
     pick = random.Random(3)
-    for _ in range(3000):
-        size, density = pick.randint(1, 60), (pick.random(), pick.random())
-        ours, theirs = ([i for i in range(1, size) if pick.random() < d] + [size] for d in density)
-        assert shared_cuts(ours, theirs) == [(ours.index(end) + 1, theirs.index(end) + 1) for end in sorted({*ours} & {*theirs})]
+    for _ in range(1000):
+        ours, theirs, lasts, expected, begin = [], [], [], [], 0
+        for _ in range(pick.randint(1, 5)):
+            size, density = pick.randint(1, 60), (pick.random(), pick.random())
+            for ends, d in zip((ours, theirs), density):
+                ends += [begin + i for i in range(1, size) if pick.random() < d] + [begin + size]
+            begin += size
+            lasts.append([len(ours) - 1, len(theirs) - 1])
+        expected = [[ours.index(end), theirs.index(end)] for end in sorted({*ours} & {*theirs})]
+        assert shared_cuts(np.array(ours), np.array(theirs), np.array(lasts)).tolist() == expected
 
 
 def plain_groups():
@@ -81,9 +87,15 @@ def test_documents_match_a_plain_version(spark, common_pairs):
 
 
 def test_large_groups_are_counted_without_listing_them():
-    ours, theirs = np.array([7] * 100 + [8]), np.array([3] * 90 + [4, 5])
-    pairs, times = linked_pairs(ours, theirs, np.array([100, 1]), np.array([91, 1]))
-    assert dict(zip(((p >> 32, p & 0xFFFFFFFF) for p in pairs.tolist()), times.tolist())) == {(7, 3): 9000, (7, 4): 100, (8, 5): 1}
+    ours, theirs = np.array([7] * 100 + [8, 8]), np.array([3] * 90 + [4, 5, 5])
+    found = linked_pairs(ours, theirs, np.array([100, 1, 1]), np.array([91, 1, 1]), np.array([0, 0, 2]))
+    assert list(zip(*(column.tolist() for column in found))) == [(0, 7, 3, 9000), (0, 7, 4, 100), (0, 8, 5, 1), (2, 8, 5, 1)]
+
+
+def test_aligned_columns_hold_ids_and_groups(spark):
+    row = align(spark.createDataFrame([("don't stop",), (None,)], "text string")).collect()
+    a_ids, b_ids, a_sizes, b_sizes = (np.frombuffer(row[0][c], "<u4") for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
+    assert (a_sizes.sum(), b_sizes.sum(), len(a_sizes)) == (len(a_ids), len(b_ids), len(b_sizes)) and row[1]["a_ids"] == b""
 
 
 def test_empty_table(spark):
