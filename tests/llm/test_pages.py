@@ -117,4 +117,4 @@ def test_blocks_follow_redirects_and_canonical_links_unless_allowed(spark):
         1: ("x.example.com", "/de/1", "example.com/de/", "block"), 2: ("mirror.org", "/a", None, "block"), 3: ("third.org", "/b", None, "block"),
         4: ("c.org", "/fr/x", "org/fr/", "allow"), 5: ("d.org", "/y", None, "allow"), 6: ("e.org", "/z", None, "allow"),
         7: ("shop.net", "/q", "net/", "block"), 8: ("example.net", "/en/k", "example.net/en/", "allow"), 9: ("badexample.com", "/de/", None, "allow"),
-        10: ("", "", None, "allow"), 11: ("", "", None, "allow"), 12: ("x.net", "", None, "block")}
+        10: ("", "", None, "allow"), 11: ("", "", None, "allow"), 12: ("x.net", "", None, "block"), 13: ("f.org", "/w", None, "block")}
