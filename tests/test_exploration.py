@@ -11,13 +11,14 @@ from tests.conftest import data_root
 from tests.helpers import assert_same
 from viewscope.functions.timecols import clock_text
 from viewscope.operators.events import with_videos
+from viewscope.operators.profiling import equal_width_bins
 from viewscope.operators.stats import describe
 from viewscope.plans import exploration as X
 from viewscope.sources.tables import CSV_OPTIONS, read_csv_table
 
 CASES = [(X.category_os_counts, X.CATEGORY_OS_COUNTS_SQL), (X.median_age_per_viewer_histogram, X.MEDIAN_AGE_PER_VIEWER_HISTOGRAM_SQL),
          (X.median_age_by_category, X.MEDIAN_AGE_BY_CATEGORY_SQL), (X.time_class_share_by_segment, X.TIME_CLASS_SHARE_BY_SEGMENT_SQL),
-         (X.device_mix_per_viewer, X.DEVICE_MIX_PER_VIEWER_SQL)]
+         (X.device_mix_per_viewer, X.DEVICE_MIX_PER_VIEWER_SQL), (X.log_completeness_by_delay, X.LOG_COMPLETENESS_BY_DELAY_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -68,3 +69,9 @@ def test_join_of_a_popular_video_is_split(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_bins_have_exact_bounds(spark):
+    """Ages 5 to 71 in 30 bins: 60 is the 25th upper bound, so it belongs to the next bin."""
+    rows = equal_width_bins(spark.createDataFrame([(5.0,), (60.0,), (71.0,)], "v double"), "v", 30).collect()
+    assert {r["bin"] for r in rows if r["n"]} == {1, 26, 30}
