@@ -113,15 +113,17 @@ def time_habits(events: DataFrame) -> DataFrame:
     return tod.join(wd, "viewer_uid", "full")
 
 
-def top_terms(term_events: DataFrame, k: int = 5, fill: str = "none") -> DataFrame:
-    """``top_word_1..k`` from ``viewer_uid, event_seq, terms`` rows.
+def top_terms(events: DataFrame, lemmas: DataFrame, k: int = 5, fill: str = "none") -> DataFrame:
+    """``top_word_1..k``: the commonest title words of each viewer's plays.
 
-    Terms are counted per (viewer, term) with their first position (event_seq, index in
-    the title), ranked by count descending then first position; ``fill`` pads.
+    Words are counted per viewer with their first position (event_seq, index in the title), ranked
+    by count descending then first position; ``fill`` pads.  Plays of one video are counted before
+    they meet the words of its title, so a title is spread once for each viewer and video.
     """
-    exploded = term_events.select("viewer_uid", "event_seq", F.posexplode("terms").alias("pos", "term"))
-    counts = exploded.groupBy("viewer_uid", "term").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("event_seq", "pos")).alias("first"))
+    plays = events.groupBy("viewer_uid", "video_id").agg(F.count("*").alias("plays"), F.min("event_seq").alias("event_seq"))
+    words = plays.join(lemmas, "video_id").select("viewer_uid", "plays", "event_seq", F.posexplode("lemmas").alias("pos", "term"))
+    counts = words.groupBy("viewer_uid", "term").agg(
+        F.sum("plays").alias("n"), F.min(F.struct("event_seq", "pos")).alias("first"))
     ranked = top_k_per_key(counts, "viewer_uid", "term", k, [F.col("n").desc(), F.col("first").asc()])
     return spread_ranks(ranked, "viewer_uid", "term", k, "top_word_", fill=fill)
 
@@ -134,10 +136,10 @@ def assemble(base: DataFrame, blocks: list[DataFrame]) -> DataFrame:
     return out
 
 
-def feature_table(events: DataFrame, term_events: DataFrame, k_words: int = 5) -> DataFrame:
+def feature_table(events: DataFrame, lemmas: DataFrame, k_words: int = 5) -> DataFrame:
     """The 21 features per viewer, before imputation.
 
-    ``term_events`` holds ``viewer_uid, event_seq, terms`` (title lemmas per play).
+    ``lemmas`` holds ``video_id, lemmas`` (the words of each title that count).
     """
     ev = with_time_labels(events)
     scalars = viewer_scalars(ev)
@@ -146,7 +148,7 @@ def feature_table(events: DataFrame, term_events: DataFrame, k_words: int = 5) -
     habits = time_habits(ev)
     per_author = avg_views_per_author(ev)
     authors = top_authors(ev, 3)
-    words = top_terms(term_events, k_words)
+    words = top_terms(events, lemmas, k_words)
     out = assemble(scalars, [profile, cats, habits, per_author, authors, words])
     word_cols = [F.coalesce(F.col(f"top_word_{i}"), F.lit("none")).alias(f"top_word_{i}")
                  for i in range(1, k_words + 1)]

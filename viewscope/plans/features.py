@@ -48,9 +48,8 @@ def viewer_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewer_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per viewer, the five commonest title lemmas ('none' where fewer)."""
     ev = valid_events(inputs(spark, data_dir).watch_events)
-    plays = titles.play_terms(ev, _lemmas(spark, data_dir))
     viewers = ev.select("viewer_uid").distinct()
-    top = VF.top_terms(plays, 5)
+    top = VF.top_terms(ev, _lemmas(spark, data_dir), 5)
     out = viewers.join(top, "viewer_uid", "left")
     return out.select("viewer_uid", *[F.coalesce(f"top_word_{i}", F.lit("none")).alias(f"top_word_{i}")
                                       for i in range(1, 6)])
@@ -177,7 +176,7 @@ SELECT viewer_uid, region, ua_device_type, ua_client_type, ua_os, ua_client_name
 
 
 def _feature_rows(events: DataFrame, lemmas: DataFrame) -> DataFrame:
-    return VF.feature_table(events, titles.play_terms(events, lemmas))
+    return VF.feature_table(events, lemmas)
 
 
 def build_training_features(spark: SparkSession, data_dir: str) -> dict:

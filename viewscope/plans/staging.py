@@ -37,8 +37,9 @@ def ingest_watch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = inputs(spark, data_dir).watch_events
     folder = run_folder(spark, "ingest_watch_log")
     write_table(quarantined_events(raw), f"{folder}/quarantine")
-    log = valid_events(raw).select(*STAGED_LOG_COLUMNS)
-    write_table(log.sortWithinPartitions("date"), f"{folder}/log", partition_by=["date"])
+    # Rows of a date come together, in parts of even size, so that each date has few, large files.
+    log = valid_events(raw).select(*STAGED_LOG_COLUMNS).hint("rebalance", "date")
+    write_table(log, f"{folder}/log", partition_by=["date"])
     return spark.read.parquet(f"{folder}/log").select(*STAGED_LOG_COLUMNS)
 
 
