@@ -1,9 +1,10 @@
 """Benchmark passages inside training documents.
 
 Test questions and answers are cut into windows of consecutive words, and one Aho-Corasick
-automaton over all windows reads each normalised document once.  Matches are mapped back to
-word and character offsets of the original text.  Normalising lower-cases A-Z and keeps runs
-of digits, letters and non-ASCII characters as words.
+automaton over all windows reads each normalised document once.  Its letters are whole words: each
+word of the benchmark has a character of its own, so it has few states and matches count in words.
+They are mapped back to character offsets of the original text.  Normalising lower-cases A-Z and
+keeps runs of digits, letters and non-ASCII characters as words.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import re
 from collections import defaultdict
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,51 +32,47 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(NORMAL).split()
 
 
-def framed(words: list[bytes]) -> str:
-    """Words between single spaces, one character per byte, so that matches end at word ends."""
-    return (b" " + b" ".join(words) + b" ").decode("latin-1")
+def letters(items: list[tuple[str | None, str | None]]) -> dict[bytes, str]:
+    """One character for each word of the items; NUL stands for all other words."""
+    words = sorted({word for _, text in items for word in normal_words(text)})
+    return {word: chr(i if i < 0xD800 else i + 0x800) for i, word in enumerate(words, 1)}  # no surrogates
 
 
-def windows(items: list[tuple[str | None, str | None]], size: int) -> dict[str, tuple[int, list]]:
-    """Each window's text, with its number of words and the items that hold it.
+def windows(items: list[tuple[str | None, str | None]], size: int, letter: dict[bytes, str]) -> dict[str, list]:
+    """Each window, a character for each word, with the items that hold it.
 
     An item shorter than ``size`` words is one window; one without words has none.
     """
     found = defaultdict(set)
     for item, text in items:
-        words = normal_words(text)
-        for i in range(max(1, len(words) - size + 1) if words else 0):
-            found[framed(words[i:i + size]), len(words[i:i + size])].add(item)
-    return {text: (n, list(held)) for (text, n), held in found.items()}
+        line = "".join([letter[word] for word in normal_words(text)])
+        for i in range(max(1, len(line) - size + 1) if line else 0):
+            found[line[i:i + size]].add(item)
+    return {window: [len(window), list(held)] for window, held in found.items()}
 
 
 def scan(line: str, automaton) -> dict[str | None, list[list[int]]]:
-    """Per item, the runs [first word, end word) of a framed text that its windows cover."""
-    hits = list(automaton.iter(line))
-    if not hits:
-        return {}
-    spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
+    """Per item, the runs [first word, end word) of a text in letters that its windows cover."""
     runs = defaultdict(list)
-    for end, (at, (n, items)) in sorted(zip(np.searchsorted(spaces, [at for at, _ in hits]).tolist(), hits),
-                                        key=lambda hit: hit[0] - hit[1][1][0]):
+    for last, (n, items) in sorted(automaton.iter(line), key=lambda hit: hit[0] - hit[1][0]):
         for item in items:
             own = runs[item]
-            if own and end - n <= own[-1][1]:
-                own[-1][1] = max(own[-1][1], end)
+            if own and last + 1 - n <= own[-1][1]:
+                own[-1][1] = max(own[-1][1], last + 1)
             else:
-                own.append([end - n, end])
+                own.append([last + 1 - n, last + 1])
     return runs
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text_column: str = "text",
-                  automaton_bytes: int = 8_000_000) -> DataFrame:
+                  automaton_bytes: int = 2_000_000) -> DataFrame:
     """Add ``n_words`` (long) and ``hits``: where benchmark windows occur in each text.
 
     ``items`` has ``item_id`` and ``text``.  A hit covers touching or overlapping windows of one
     item: its first word and number of words, the item, and its character offsets in the
-    original text.  One automaton holds up to about ``automaton_bytes`` of item text; a larger
-    benchmark is dealt to several, which read the documents one after another, so every window
-    is searched whatever the benchmark's size.  Null texts have no words and no hits; an item
+    original text.  One automaton holds up to about ``automaton_bytes`` of item text, each of
+    which takes some 130 bytes of memory in a task; a larger benchmark is dealt to several, which
+    read the documents one after another, so every window is searched whatever its size.  Null texts have no words and no hits; an item
     whose id is null is searched and reported with a null id.
     """
     spark = docs.sparkSession
@@ -87,12 +83,15 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text_colu
     found = None
     for part in range(parts):
         held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) if parts > 1 else items
-        patterns = spark.sparkContext.broadcast(windows([tuple(r) for r in held.collect()], window))
+        texts = [tuple(r) for r in held.collect()]
+        letter = letters(texts)
+        patterns = spark.sparkContext.broadcast((letter, windows(texts, window, letter)))
 
         def start(patterns=patterns):
+            letter, searched = patterns.value
             automaton = ahocorasick.Automaton()
-            for text, value in patterns.value.items():
-                automaton.add_word(text, value)
+            for line, value in searched.items():
+                automaton.add_word(line, value)
             automaton.make_automaton()
 
             def compute(texts):
@@ -100,7 +99,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text_colu
                 for text in texts:
                     words = normal_words(text)
                     counts.append(len(words))
-                    runs = scan(framed(words), automaton) if words and len(automaton) else {}
+                    runs = scan("".join([letter.get(word, "\0") for word in words]), automaton) if words and searched else {}
                     at = [m.span() for m in WORD.finditer(text)] if runs else []
                     hits.append([{"first_word": a, "n_words": b - a, "item_id": item, "first_char": at[a][0], "end_char": at[b - 1][1]}
                                  for item, own in runs.items() for a, b in own])
