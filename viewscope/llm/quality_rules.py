@@ -78,8 +78,12 @@ RULES: dict[str, Callable[[dict[str, Column]], Column]] = {
 
 
 def order_rules(docs: DataFrame, text_column: str = "text", sample_rows: int = 2000) -> list[str]:
-    """Names of the rules, most rejections per second first, measured on ``sample_rows`` documents."""
-    sample = stage_table(docs.select(text_column).limit(sample_rows), "rule-sample")
+    """Names of the rules, most rejections per second first, measured on about ``sample_rows`` documents.
+
+    Each task picks its share of them, so no texts are moved.
+    """
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    sample = stage_table(docs.select(text_column).sample(share, seed=1), "rule-sample")
     known, gain = features(text_column), {}
     sample.agg(F.count_if(RULES["few_words"](known))).first()  # the first job also pays for start-up
     for name, rejects in RULES.items():
