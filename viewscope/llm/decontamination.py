@@ -10,7 +10,8 @@ keeps runs of digits, letters and non-ASCII characters as words.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import repeat
 
 import ahocorasick
 import pyarrow as pa
@@ -33,9 +34,9 @@ def normal_words(text: str | None) -> list[bytes]:
 
 
 def letters(items: list[tuple[str | None, str | None]]) -> dict[bytes, str]:
-    """One character for each word of the items; NUL stands for all other words."""
-    words = sorted({word for _, text in items for word in normal_words(text)})
-    return {word: chr(i if i < 0xD800 else i + 0x800) for i, word in enumerate(words, 1)}  # no surrogates
+    """One character for each word of the items, the commonest first; NUL stands for all other words."""
+    counts = Counter(word for _, text in items for word in normal_words(text))
+    return {word: chr(i if i < 0xD800 else i + 0x800) for i, (word, _) in enumerate(counts.most_common(), 1)}  # no surrogates
 
 
 def windows(items: list[tuple[str | None, str | None]], size: int, letter: dict[bytes, str]) -> dict[str, list]:
@@ -51,6 +52,20 @@ def windows(items: list[tuple[str | None, str | None]], size: int, letter: dict[
     return {window: [len(window), list(held)] for window, held in found.items()}
 
 
+def build_automaton(searched: dict[str, list]) -> ahocorasick.Automaton:
+    """An automaton over windows of letters.
+
+    A state tries the letters that lead on in the order in which they were added.  So unknown words
+    come first, by a window that no text has, then the windows by how common their first word is.
+    """
+    automaton = ahocorasick.Automaton()
+    automaton.add_word("\0\U0010ffff", [0, []])
+    for line in sorted(searched):
+        automaton.add_word(line, searched[line])
+    automaton.make_automaton()
+    return automaton
+
+
 def scan(line: str, automaton) -> dict[str | None, list[list[int]]]:
     """Per item, the runs [first word, end word) of a text in letters that its windows cover."""
     runs = defaultdict(list)
@@ -89,17 +104,14 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text_colu
 
         def start(patterns=patterns):
             letter, searched = patterns.value
-            automaton = ahocorasick.Automaton()
-            for line, value in searched.items():
-                automaton.add_word(line, value)
-            automaton.make_automaton()
+            automaton = build_automaton(searched)
 
             def compute(texts):
                 counts, hits = [], []
                 for text in texts:
                     words = normal_words(text)
                     counts.append(len(words))
-                    runs = scan("".join([letter.get(word, "\0") for word in words]), automaton) if words and searched else {}
+                    runs = scan("".join(map(letter.get, words, repeat("\0"))), automaton) if words and searched else {}
                     at = [m.span() for m in WORD.finditer(text)] if runs else []
                     hits.append([{"first_word": a, "n_words": b - a, "item_id": item, "first_char": at[a][0], "end_char": at[b - 1][1]}
                                  for item, own in runs.items() for a, b in own])
