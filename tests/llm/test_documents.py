@@ -238,11 +238,29 @@ def test_language_model_keeps_both_halves_of_a_doubled_table(spark):
     assert Counter((r["doc_id"], r["n_tokens"]) for r in scores) == {(i, 2 * i + 1): 2 for i in range(1, 5)}
 
 
-def test_probabilities_of_all_words_add_up(spark):
-    """After each context the known words and one unknown word share the whole probability."""
-    text = "a b a c a b b c a"
-    learn = [(1, text, False)]
-    probe = [(10 + i, w, True) for i, w in enumerate(["a", "b", "c", "unknown", ""])]
-    scores = {r["doc_id"]: r for r in pitman_yor.score_documents(spark.createDataFrame(learn + probe, "doc_id long, text string, held_out boolean")).collect()}
-    assert scores[14]["n_tokens"] == 1 and all(10 ** r["score"] <= 1 for r in scores.values())
-    assert scores[10]["score"] > scores[13]["score"]
+@pytest.mark.parametrize("shared", [0, 5, 50_000])
+def test_probabilities_of_all_words_add_up(spark, shared):
+    """After each word, the vocabulary and one unknown word share the whole probability.
+
+    Scores of texts with one and two words give the table of these probabilities, up to a factor
+    for each word that cancels out along any text; its largest eigenvalue is 1 if all rows add up to 1.
+    """
+    known = ["a", "b", "c", "d", "e", "unknown"]
+    learn = [(None, "a b a c a b b c a a d a b a b a e " * 3, False), (None, "b c d", False)]
+    texts = ["", *known, *(f"{v} {w}" for v in known for w in known)]
+    docs = spark.createDataFrame(learn + [(i, text, True) for i, text in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    chance = {texts[r["doc_id"]]: 10 ** r["score"] for r in pitman_yor.score_documents(docs, shared).collect() if r["doc_id"] is not None}
+    table = np.array([[chance[""], *[1.0] * len(known)], *([chance[v], *(chance[f"{v} {w}"] / chance[w] for w in known)] for v in known)])
+    assert abs(max(np.linalg.eigvals(table).real) - 1) < 1e-9
+
+
+def test_rare_words_predict_the_word_after_them(spark):
+    """Texts are made up: each of many rare words is always followed by a partner of its own."""
+    pick = random.Random(5)
+    pairs = [f"left{i} right{i}" for i in range(300)]
+    learn = [(i, " ".join(pick.choices(pairs, k=40)), False) for i in range(60)]
+    probe = [(1000, " ".join(pairs[:50]), True), (1001, " ".join(f"left{i} right{i + 1}" for i in range(50)), True)]
+    docs = spark.createDataFrame(learn + probe, "doc_id long, text string, held_out boolean")
+    for shared in (0, 100, 50_000):
+        scores = {r["doc_id"]: r["score"] for r in pitman_yor.score_documents(docs, shared).collect()}
+        assert scores[1000] > scores[1001] + 50

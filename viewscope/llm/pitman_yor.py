@@ -1,16 +1,22 @@
 """Language-model scores from a hierarchical Pitman-Yor model.
 
-Each frequent word has a restaurant for the words that follow it; all of them share one parent,
-the restaurant of single words, whose parent is uniform over the vocabulary and one unknown
-word (Teh, "A Hierarchical Bayesian Language Model based on Pitman-Yor Processes", 2006).
-Tokens are customers, and the tables they open in a context are customers of the parent.
-Gibbs sweeps lift the customers of one word in one restaurant and seat them again, one after
-another, given everything else; probabilities are averaged over the sweeps.
-
-Tokens are dealt to tasks by word, so all customers of a word in a context meet in one task.
-Only frequent words have restaurants: with a share of at least ``1 / MAX_CONTEXTS`` of all
-tokens each, there are at most that many, whatever the corpus, so their totals fit in a
-broadcast.  The customers of these words are spread further, by context.
+Every word has a restaurant for the words that follow it; all of them share one parent, the
+restaurant of single words, whose parent is uniform over the vocabulary and one unknown word
+(Teh, "A Hierarchical Bayesian Language Model based on Pitman-Yor Processes", 2006).  Tokens
+are customers, and the tables they open in a context are customers of the parent.  Gibbs
+sweeps lift the customers of one word in one restaurant and seat them again, one after
+another; the probabilities of several sweeps are averaged.
+
+Tokens are dealt to tasks by word, so the parent's customers of a word meet in one task.
+Frequent words are different on both sides.  As words they are spread further, by context; as
+contexts their restaurants reach over all tasks.  So the totals of both are summed up and sent
+to every task.  At most ``shared`` words are that frequent, whatever the corpus.  The customers
+of all other restaurants go on to one task for each context, with the parent's probability of
+their word, and are seated there.
+
+All steps read one shuffle of the tokens.  Seats are drawn from seeds, so a later step that needs
+them draws the same again, and what is seated always agrees with the totals: after any context,
+the probabilities of the vocabulary and one unknown word add up to 1.
 """
 
 from __future__ import annotations
@@ -25,19 +31,30 @@ from pyspark.sql import functions as F
 from viewscope.llm.shared import read_table, stage_table
 from viewscope.llm.simhash import LOWER
 
-MAX_CONTEXTS = 50_000
 # Discount and strength of the context restaurants and of their parent.
 DISCOUNT, STRENGTH = 0.8, 2.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.7, 10.0
 SWEEPS = 3
 # Text per bucket of tokens, and tokens and documents per dealt row: all bound memory.
-BUCKET_BYTES, CHUNK_TOKENS, CHUNK_DOCS = 16_000_000, 2_000_000, 60_000
+BUCKET_BYTES, CHUNK_TOKENS, CHUNK_DOCS = 12_000_000, 2_000_000, 32_000
 END = xxhash.xxh64_intdigest(b"")
-
-DEALT = ("bucket int, chunk long, words array<long>, sizes array<int>, contexts binary, docs binary, "
-         "doc_ids array<long>, held_out array<boolean>")
-SUMS = "chunk long, doc array<int>, doc_id array<long>, held_out array<boolean>, tokens array<int>, known array<int>, base array<double>, score array<double>"
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# In place of a frequent word's number, and in a document's number if it is held out.
+RARE, HELD_OUT = 0xFFFF, 0x8000
+
+HEADER = "doc_ids array<long>, held_out array<boolean>, tokens array<int>"
+DEALT = f"bucket int, chunk long, words array<long>, sizes array<int>, places binary, contexts binary, docs binary, {HEADER}"
+TOTALS = "sweep int, place int, tables long, customers long"
+MOVED = "target int, contexts array<long>, seen array<int>, parent array<double>, sizes array<int>, chunks array<long>, docs array<short>"
+SUMS = f"chunk long, doc array<short>, known array<int>, base array<double>, score array<double>, {HEADER}"
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+HEADER_FIELDS = [("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("tokens", pa.list_(pa.int32()))]
+DEALT_SCHEMA = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("words", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())),
+                          ("places", pa.binary()), ("contexts", pa.binary()), ("docs", pa.binary()), *HEADER_FIELDS])
+MOVED_SCHEMA = pa.schema([("target", pa.int32()), ("contexts", pa.list_(pa.int64())), ("seen", pa.list_(pa.int32())), ("parent", pa.list_(pa.float64())),
+                          ("sizes", pa.list_(pa.int32())), ("chunks", pa.list_(pa.int64())), ("docs", pa.list_(pa.int16()))])
+SUMS_SCHEMA = pa.schema([("chunk", pa.int64()), ("doc", pa.list_(pa.int16())), ("known", pa.list_(pa.int32())), ("base", pa.list_(pa.float64())),
+                         ("score", pa.list_(pa.float64())), *HEADER_FIELDS])
 
 
 def token_codes(text: str | None) -> np.ndarray:
@@ -88,54 +105,64 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np
     return tables
 
 
-class Restaurants:
-    """The bounded part of the model, which every task gets.
-
-    ``words`` are the frequent words, sorted; context ``i + 1`` belongs to word ``i`` and
-    context 0 stands for the parent.  ``counts``: their tokens; ``tables``: tables in their
-    restaurants; ``customers`` and ``parent_tables``: of these words in the parent.
-    """
+class Vocabulary:
+    """What every task knows: the frequent words, sorted, with their counts, and the corpus totals."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, distinct: int):
-        self.words, self.counts, self.tokens, self.distinct = words, counts, tokens, distinct
-        self.tables, self.customers = counts * 0.5, counts.astype(float)
-        self.parent_tables, self.all_customers, self.all_tables = np.ones(len(words)), float(tokens), float(distinct)
+        order = np.argsort(words)
+        self.words, self.counts, self.tokens, self.distinct = words[order], counts[order], tokens, distinct
+        # Weight of a new table in the parent, from a first guess of its tables.
+        self.opening = (PARENT_STRENGTH + PARENT_DISCOUNT * distinct) / (distinct + 1)
 
     def find(self, codes: np.ndarray) -> np.ndarray:
-        """Place of each code among the frequent words, or -1."""
+        """Place of each code among the frequent words, or ``RARE``."""
         if not len(self.words):
-            return np.full(len(codes), -1)
+            return np.full(len(codes), RARE)
         at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
-        return np.where(self.words[at] == codes, at, -1)
+        return np.where(self.words[at] == codes, at, RARE)
+
+    def share(self, counts: np.ndarray) -> np.ndarray:
+        """Probability of single words with 0.1 added to each count."""
+        return (counts + 0.1) / (self.tokens + 0.1 * (self.distinct + 1))
+
+
+def lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    """Consecutive lists of ``values`` that begin at ``starts``."""
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), pa.array(values))
 
-    def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        new = (PARENT_STRENGTH + PARENT_DISCOUNT * self.all_tables) / (self.distinct + 1)
-        return (customers - PARENT_DISCOUNT * tables + new) / (PARENT_STRENGTH + self.all_customers)
 
+def flat(column: pa.ChunkedArray) -> np.ndarray:
+    """All values of a column of lists."""
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
-def deal(docs: DataFrame, model, buckets: int) -> DataFrame:
-    """Tokens of ``doc_id, text, held_out`` by bucket: few rows with compact arrays."""
+
+def deal(docs: DataFrame, vocabulary, buckets: int) -> DataFrame:
+    """Tokens of ``doc_id, text, held_out`` by bucket: few rows with compact arrays.
+
+    The first row of each chunk of documents also has their ids.
+    """
     def send(chunk, texts, ids, held, frequent):
         sizes = np.array([len(t) for t in texts])
-        codes, doc = np.concatenate(texts), np.repeat(np.arange(len(texts), dtype=np.uint16), sizes)
+        codes = np.concatenate(texts)
+        doc = np.repeat((np.arange(len(texts)) | np.where(held, HELD_OUT, 0)).astype(np.uint16), sizes)
         before = np.concatenate([[np.uint64(END)], codes[:-1]])  # a text begins after an end
-        context = (frequent.find(before) + 1).astype(np.uint16)
-        spread = np.where(frequent.find(codes) >= 0, context, 0).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        place = frequent.find(before).astype(np.uint16)
+        spread = np.where(frequent.find(codes) != RARE, before * MULTIPLIER, np.uint64(0))
         bucket = ((codes ^ spread) >> np.uint64(16)) % np.uint64(buckets)
         order = np.argsort(codes)
         order = order[np.argsort(bucket[order], kind="stable")]
-        codes, doc, context, bucket = codes[order], doc[order], context[order], bucket[order]
+        codes, doc, before, place, bucket = codes[order], doc[order], before[order], place[order], bucket[order]
+        header = {"doc_ids": ids, "held_out": held, "tokens": sizes}
         bounds = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(codes))
         for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
             words, n = np.unique(codes[a:b], return_counts=True)
-            present, at = np.unique(doc[a:b], return_inverse=True)
-            yield {"bucket": int(bucket[a]), "chunk": chunk, "words": words.view(np.int64), "sizes": n.astype(np.int32),
-                   "contexts": context[a:b].tobytes(), "docs": doc[a:b].tobytes(),
-                   "doc_ids": [ids[i] for i in present], "held_out": [held[i] for i in present]}
+            yield {"bucket": int(bucket[a]), "chunk": chunk, "words": words.view(np.int64), "sizes": n.astype(np.int32), "places": place[a:b].tobytes(),
+                   "contexts": before[a:b][place[a:b] == RARE].tobytes(), "docs": doc[a:b].tobytes()} | header
+            header = {}
 
     def run(batches):
         # Task and running number tell chunks apart, also those with equal documents.
-        frequent, chunk = model.value, TaskContext.get().partitionId() << 32
+        chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             texts, ids, held, size = [], [], [], 0
             rows = list(zip(batch.column("text"), batch.column("doc_id").to_pylist(), batch.column("held_out").to_pylist()))
@@ -145,121 +172,174 @@ def deal(docs: DataFrame, model, buckets: int) -> DataFrame:
                 held.append(out)
                 size += len(texts[-1])
                 if size >= CHUNK_TOKENS or len(texts) == CHUNK_DOCS or i == len(rows) - 1:
-                    sent = list(send(chunk, texts, ids, held, frequent))
-                    yield pa.RecordBatch.from_pylist(sent, schema=SCHEMA)
+                    yield pa.RecordBatch.from_pylist(list(send(chunk, texts, ids, held, vocabulary.value)), schema=DEALT_SCHEMA)
                     texts, ids, held, size = [], [], [], 0
                     chunk += 1
 
     return docs.mapInArrow(run, DEALT)
 
 
-SCHEMA = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("words", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())),
-                    ("contexts", pa.binary()), ("docs", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))])
-
-
 class Bucket:
-    """The tokens of one bucket: distinct words, and pairs of a word and its context."""
-
-    def __init__(self, rows: pa.Table, model: Restaurants):
-        self.model, self.rows, slots = model, [], 0
-        codes, contexts, slot, held = [], [], [], []
-        for row in zip(*(rows[name] for name in ("chunk", "words", "sizes", "contexts", "docs", "doc_ids", "held_out"))):
-            chunk, words, sizes, context, doc, ids, out = row
-            docs, at = np.unique(np.frombuffer(doc.as_py(), np.uint16), return_inverse=True)
-            codes.append(np.repeat(words.values.to_numpy().view(np.uint64), sizes.values.to_numpy()))
-            contexts.append(np.frombuffer(context.as_py(), np.uint16))
-            slot.append(at + slots)
-            held.append(np.array(out.as_py()))
-            self.rows.append((chunk.as_py(), docs, ids, out, slots, slots + len(docs)))
-            slots += len(docs)
-        self.slot, self.slots = np.concatenate(slot), slots
-        learned = ~np.concatenate(held)[self.slot]
-        self.words, self.word_at = np.unique(np.concatenate(codes), return_inverse=True)
-        pairs, self.pair_at = np.unique(self.word_at * (MAX_CONTEXTS + 1) + np.concatenate(contexts), return_inverse=True)
-        self.word, self.context = np.divmod(pairs, MAX_CONTEXTS + 1)
-        self.seen = np.bincount(self.pair_at[learned], minlength=len(pairs))
-        self.frequent = model.find(self.words)
-        self.counts = self.with_frequent(np.bincount(self.word, self.seen, len(self.words)), model.counts)
-
-    def with_frequent(self, own: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        """``own`` values of words, but those of frequent words from the model."""
-        return np.where(self.frequent >= 0, shared[self.frequent], own) if len(shared) else own
-
-    def sweep(self, parent: np.ndarray, random: np.random.Generator):
-        """Seat everybody again: tables of each pair, parent's customers and tables of each word."""
-        opening = (STRENGTH + DISCOUNT * self.of_context(self.model.tables)) * parent[self.word]
-        tables = np.where(self.context > 0, seat(self.seen, opening, DISCOUNT, random), self.seen)
-        customers = np.bincount(self.word, tables, len(self.words))
-        new = (PARENT_STRENGTH + PARENT_DISCOUNT * self.model.all_tables) / (self.model.distinct + 1)
-        return tables, customers, seat(customers.astype(np.int64), np.full(len(customers), new), PARENT_DISCOUNT, random)
-
-    def of_context(self, values: np.ndarray) -> np.ndarray:
-        """For each pair, the value of its context's restaurant; 0 for the parent."""
-        return np.append(0.0, values)[self.context]
+    """The tokens of one bucket: distinct words, and pairs of a word and its context.
 
-    def first_guess(self) -> np.ndarray:
-        return (self.counts + 0.1) / (self.model.tokens + 0.1 * (self.model.distinct + 1))
+    A slot is a document of a dealt row; ``slot``, ``pair_at`` and ``word_at`` belong to tokens.
+    """
 
+    def __init__(self, key: int, rows: pa.Table, vocabulary: Vocabulary):
+        self.key, self.vocabulary = key, vocabulary
+        codes = np.repeat(flat(rows["words"]).view(np.uint64), flat(rows["sizes"]))
+        joined = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+        place, doc = joined("places", np.uint16), joined("docs", np.uint16)
+        before = np.empty(len(codes), np.uint64)
+        before[place == RARE] = joined("contexts", np.uint64)
+        before[place != RARE] = vocabulary.words[place[place != RARE]]
+        row = np.repeat(np.arange(rows.num_rows), [len(d) // 2 for d in rows["docs"].to_pylist()])
+        slots, self.slot = np.unique(row * HELD_OUT + doc % HELD_OUT, return_inverse=True)
+        self.row, self.doc = slots // HELD_OUT, (slots % HELD_OUT).astype(np.int16)
+        _, first, self.pair_at = np.unique((codes * MULTIPLIER) ^ (before >> np.uint64(1)), return_index=True, return_inverse=True)
+        self.context, self.place = before[first], place[first].astype(np.int64)
+        self.seen = np.bincount(self.pair_at[doc < HELD_OUT], minlength=len(first))
+        words, self.word = np.unique(codes[first], return_inverse=True)
+        self.word_at, self.frequent = self.word[self.pair_at], vocabulary.find(words)
+        self.counts = self.with_frequent(np.bincount(self.word, self.seen, len(words)), vocabulary.counts)
 
-def table_totals(dealt: DataFrame, model) -> DataFrame:
-    """``place, tables, customers``: for each frequent word, the tables in its restaurant and its
-    customers in the parent; for place -1, the parent's tables and customers of all other words."""
-    def run(key, rows):
-        bucket, random = Bucket(rows, model.value), np.random.default_rng([0, key[0].as_py()])
-        parent = bucket.first_guess()
-        for _ in range(2):
-            tables, customers, parent_tables = bucket.sweep(parent, random)
-            parent = np.where(bucket.frequent >= 0, parent, model.value.parent(customers, parent_tables))
-        n, rare = len(model.value.words), bucket.frequent < 0
-        opened = np.bincount(bucket.context, tables, n + 1)[1:]
-        seated = np.bincount(bucket.frequent[~rare], customers[~rare], n)
-        some = np.flatnonzero((opened > 0) | (seated > 0))
-        return pa.table({"place": pa.array(np.append(some, -1), pa.int32()),
-                         "tables": np.append(opened[some], parent_tables[rare].sum()).astype(float),
-                         "customers": np.append(seated[some], customers[rare].sum()).astype(float)})
-
-    return (dealt.groupBy("bucket").applyInArrow(run, "place int, tables double, customers double")
-            .groupBy("place").agg(F.sum("tables").alias("tables"), F.sum("customers").alias("customers")))
-
-
-def score_tokens(dealt: DataFrame, model) -> DataFrame:
-    """Sums for the documents of each dealt row, as arrays."""
-    def run(key, rows):
-        bucket, random = Bucket(rows, model.value), np.random.default_rng([1, key[0].as_py()])
-        shared, parent, chance = model.value, bucket.first_guess(), np.zeros(len(bucket.word))
+    def with_frequent(self, own: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """``own`` values of words, but ``shared`` ones of frequent words, whose customers sit in many buckets."""
+        known = self.frequent != RARE
+        values = own.astype(float)
+        values[known] = shared[self.frequent[known]]
+        return values
+
+    def sweeps(self):
+        """Seats after each sweep: tables of each pair, the parent's customers and tables of each word.
+
+        A new table's weight takes a word's share of all tokens for the parent's probability, and
+        half of a frequent context's customers for its tables; tables of other contexts are not
+        known here.  Equal rows give equal seats.
+        """
+        random = np.random.default_rng([0, self.key])
+        others = np.append(self.vocabulary.counts * 0.5, 0)[np.minimum(self.place, len(self.vocabulary.counts))]
+        opening = (STRENGTH + DISCOUNT * others) * self.vocabulary.share(self.counts)[self.word]
         for _ in range(SWEEPS):
-            tables, customers, parent_tables = bucket.sweep(parent, random)
-            parent = shared.parent(bucket.with_frequent(customers, shared.customers), bucket.with_frequent(parent_tables, shared.parent_tables))
-            back = (STRENGTH + DISCOUNT * bucket.of_context(shared.tables)) * parent[bucket.word]
-            inside = (bucket.seen - DISCOUNT * tables + back) / (STRENGTH + bucket.of_context(shared.counts))
-            chance += np.where(bucket.context > 0, inside, parent[bucket.word])
-        per_word = lambda values: np.bincount(bucket.slot, values[bucket.word_at], bucket.slots)
-        sums = {"tokens": np.bincount(bucket.slot, minlength=bucket.slots).astype(np.int32),
-                "known": per_word(bucket.counts > 0).astype(np.int32), "base": per_word(np.log10(bucket.first_guess())),
-                "score": np.bincount(bucket.slot, np.log10(chance / SWEEPS)[bucket.pair_at], bucket.slots)}
-        return pa.Table.from_pylist([{"chunk": chunk, "doc": docs.astype(np.int32), "doc_id": ids.as_py(), "held_out": out.as_py()}
-                                     | {name: values[a:b] for name, values in sums.items()}
-                                     for chunk, docs, ids, out, a, b in bucket.rows], SUMS_SCHEMA)
-
-    return dealt.groupBy("bucket").applyInArrow(run, SUMS)
-
-
-SUMS_SCHEMA = pa.schema([("chunk", pa.int64()), ("doc", pa.list_(pa.int32())), ("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
-                         ("tokens", pa.list_(pa.int32())), ("known", pa.list_(pa.int32())), ("base", pa.list_(pa.float64())),
-                         ("score", pa.list_(pa.float64()))])
+            tables = seat(self.seen, opening, DISCOUNT, random)
+            customers = np.bincount(self.word, tables, len(self.counts)).astype(np.int64)
+            yield tables, customers, seat(customers, np.full(len(customers), self.vocabulary.opening), PARENT_DISCOUNT, random)
+
+    def chances(self, totals: pa.Table):
+        """For each sweep: its tables, those of all frequent contexts, and the parent's probability of each word."""
+        rows, shared = totals["totals"].combine_chunks().flatten(), self.vocabulary
+        sweep, place, tables, customers = (rows.field(name).to_numpy() for name in ("sweep", "place", "tables", "customers"))
+        for i, (own, seated, opened) in enumerate(self.sweeps()):
+            now, rest = (sweep == i) & (place != RARE), (sweep == i) & (place == RARE)
+            in_context, in_parent = np.zeros(len(shared.words), np.int64), np.zeros(len(shared.words), np.int64)
+            in_context[place[now]], in_parent[place[now]] = tables[now], customers[now]
+            parent_tables = seat(in_parent, np.full(len(in_parent), shared.opening), PARENT_DISCOUNT, np.random.default_rng([1, i]))
+            new = (PARENT_STRENGTH + PARENT_DISCOUNT * (parent_tables.sum() + tables[rest].sum())) / (shared.distinct + 1)
+            back = self.with_frequent(seated - PARENT_DISCOUNT * opened, in_parent - PARENT_DISCOUNT * parent_tables)
+            yield own, in_context, (back + new) / (PARENT_STRENGTH + in_parent.sum() + customers[rest].sum())
+
+
+def count_tables(vocabulary):
+    """For each sweep and frequent word, the tables in its restaurant and its customers in the
+    parent; in place ``RARE``, the parent's tables and customers of all other words."""
+    def run(key, rows):
+        bucket, found = Bucket(key[0].as_py(), rows, vocabulary.value), []
+        n, rare = len(vocabulary.value.words), bucket.frequent == RARE
+        known = bucket.place != RARE
+        for i, (tables, customers, parent_tables) in enumerate(bucket.sweeps()):
+            opened = np.bincount(bucket.place[known], tables[known], n)
+            seated = np.bincount(bucket.frequent[~rare], customers[~rare], n)
+            some = np.flatnonzero((opened > 0) | (seated > 0))
+            found.append(pa.table({"sweep": pa.array(np.full(len(some) + 1, i), pa.int32()), "place": pa.array(np.append(some, RARE), pa.int32()),
+                                   "tables": np.append(opened[some], parent_tables[rare].sum()).astype(np.int64),
+                                   "customers": np.append(seated[some], customers[rare].sum()).astype(np.int64)}))
+        return pa.concat_tables(found)
+
+    return run
+
+
+def score_frequent(vocabulary):
+    """Sums for the documents of each dealt row; scores only of tokens that follow a frequent word."""
+    def run(key, rows, totals):
+        if not rows.num_rows:
+            return SUMS_SCHEMA.empty_table()
+        bucket = Bucket(key[0].as_py(), rows, vocabulary.value)
+        known = bucket.place != RARE
+        place, word, seen, chance = bucket.place[known], bucket.word[known], bucket.seen[known], 0
+        for tables, in_context, parent in bucket.chances(totals):
+            back = (STRENGTH + DISCOUNT * in_context[place]) * parent[word]
+            chance += (seen - DISCOUNT * tables[known] + back) / (STRENGTH + vocabulary.value.counts[place])
+        scores = np.zeros(len(known))
+        scores[known] = np.log10(chance / SWEEPS)
+        total = lambda values, at: np.bincount(bucket.slot, values[at], len(bucket.doc))
+        starts = np.searchsorted(bucket.row, np.arange(rows.num_rows))
+        return pa.Table.from_arrays([rows["chunk"], lists(bucket.doc, starts), lists(total(bucket.counts > 0, bucket.word_at).astype(np.int32), starts),
+                                     lists(total(np.log10(vocabulary.value.share(bucket.counts)), bucket.word_at), starts),
+                                     lists(total(scores, bucket.pair_at), starts), *(rows[name] for name, _ in HEADER_FIELDS)], schema=SUMS_SCHEMA)
+
+    return run
+
+
+def move_to_contexts(vocabulary, buckets: int):
+    """Pairs whose context is not frequent, for the task of that context, with the documents of their tokens."""
+    def run(key, rows, totals):
+        if not rows.num_rows:
+            return MOVED_SCHEMA.empty_table()
+        bucket = Bucket(key[0].as_py(), rows, vocabulary.value)
+        parent = sum(parent for _, _, parent in bucket.chances(totals)) / SWEEPS
+        target = (bucket.context >> np.uint64(20)) % np.uint64(buckets)
+        pairs = np.flatnonzero(bucket.place == RARE)
+        pairs = pairs[np.argsort(target[pairs], kind="stable")]
+        rank = np.full(len(target), len(pairs))
+        rank[pairs] = np.arange(len(pairs))
+        tokens = np.flatnonzero(bucket.place[bucket.pair_at] == RARE)
+        tokens = tokens[np.argsort(rank[bucket.pair_at[tokens]], kind="stable")]
+        sizes = np.bincount(rank[bucket.pair_at[tokens]], minlength=len(pairs))
+        targets, starts = np.unique(target[pairs], return_index=True)
+        slot, first = bucket.slot[tokens], np.append(0, np.cumsum(sizes))[starts]
+        return pa.Table.from_arrays([pa.array(targets.astype(np.int32)), lists(bucket.context[pairs].view(np.int64), starts),
+                                     lists(bucket.seen[pairs].astype(np.int32), starts), lists(parent[bucket.word[pairs]], starts),
+                                     lists(sizes.astype(np.int32), starts), lists(rows["chunk"].to_numpy()[bucket.row[slot]], first),
+                                     lists(bucket.doc[slot], first)], schema=MOVED_SCHEMA)
+
+    return run
+
+
+def score_others(key, rows):
+    """Seat the customers of whole restaurants and sum up the scores of their tokens by document."""
+    contexts, context = np.unique(flat(rows["contexts"]), return_inverse=True)
+    seen, parent = flat(rows["seen"]).astype(np.int64), flat(rows["parent"])
+    order = np.lexsort((parent, seen, context))  # the same seats in whichever order rows arrive
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    context, seen, parent = context[order], seen[order], parent[order]
+    total = lambda values: np.bincount(context, values, len(contexts))[context]
+    customers, tables, chance = total(seen), total(seen > 0), 0
+    random = np.random.default_rng([2, key[0].as_py()])
+    for _ in range(SWEEPS):
+        own = seat(seen, (STRENGTH + DISCOUNT * tables) * parent, DISCOUNT, random)
+        tables = total(own)
+        chance += (seen - DISCOUNT * own + (STRENGTH + DISCOUNT * tables) * parent) / (STRENGTH + customers)
+    scores = np.repeat(np.log10(chance / SWEEPS)[place], flat(rows["sizes"]))
+    chunks, chunk = np.unique(flat(rows["chunks"]), return_inverse=True)
+    slots, slot = np.unique(chunk * HELD_OUT + flat(rows["docs"]), return_inverse=True)
+    starts = np.searchsorted(slots // HELD_OUT, np.arange(len(chunks)))
+    nothing = np.zeros(len(slots))
+    return pa.Table.from_arrays([pa.array(chunks), lists((slots % HELD_OUT).astype(np.int16), starts), lists(nothing.astype(np.int32), starts),
+                                 lists(nothing, starts), lists(np.bincount(slot, scores), starts),
+                                 *(pa.nulls(len(chunks), kind) for _, kind in HEADER_FIELDS)], schema=SUMS_SCHEMA)
 
 
 def add_up(rows: pa.Table) -> pa.Table:
     """One row per document of a chunk, from its sums in every bucket."""
-    flat = {name: rows[name].combine_chunks().flatten() for name in SUMS_SCHEMA.names[1:]}
-    _, first, at = np.unique(flat["doc"].to_numpy(), return_index=True, return_inverse=True)
-    total = lambda name: np.bincount(at, flat[name].to_numpy())
-    return pa.table({"doc_id": flat["doc_id"].take(pa.array(first)), "held_out": flat["held_out"].take(pa.array(first)),
-                     "n_tokens": total("tokens").astype(np.int64), "n_known": total("known").astype(np.int64),
+    doc_ids, held_out, tokens = (rows[name].combine_chunks().flatten() for name, _ in HEADER_FIELDS)
+    doc = flat(rows["doc"])
+    total = lambda name: np.bincount(doc, flat(rows[name]), len(doc_ids))
+    return pa.table({"doc_id": doc_ids, "held_out": held_out, "n_tokens": tokens.cast(pa.int64()), "n_known": total("known").astype(np.int64),
                      "base_score": total("base"), "score": total("score")})
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, shared: int = 50_000) -> DataFrame:
     """Log10 probability of every whole text under a model learned from the rows not held out.
 
     ``docs`` has ``doc_id``, ``text`` and ``held_out``; a null text is an empty one, and a null
@@ -267,29 +347,27 @@ def score_documents(docs: DataFrame) -> DataFrame:
     and one end), ``n_known`` (those seen in learning), ``train_tokens`` (of the corpus),
     ``base_score`` (single words with 0.1 added to each count) and ``score`` (the model).
     The perplexity of a text is ``10 ** (-score / n_tokens)``.
+
+    Words with at least ``1 / shared`` of all tokens count as frequent (``shared`` < 65,535).  That decides
+    where customers are seated; every word that was seen has its restaurant.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    vocabulary = stage_table(count_words(docs.where("NOT held_out")), "vocabulary")
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = vocabulary.where(F.col("n") * MAX_CONTEXTS >= tokens).toPandas()
-    words = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    model = Restaurants(words[order], frequent["n"].to_numpy(np.int64)[order], tokens, distinct)
+    counts = stage_table(count_words(docs.where("NOT held_out")), "vocabulary")
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    frequent = counts.where(F.col("n") * shared >= tokens).toPandas()
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64), tokens, distinct))
     buckets = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES) + 1
 
-    start = spark.sparkContext.broadcast(model)
-    totals = table_totals(deal(docs, start, buckets), start).toPandas().set_index("place")
-    rest = totals.reindex([-1]).fillna(0).iloc[0]
-    own = totals.reindex(range(len(words))).fillna(0)
-    model.tables, model.customers = own["tables"].to_numpy(), own["customers"].to_numpy()
-    new = (PARENT_STRENGTH + PARENT_DISCOUNT * model.all_tables) / (distinct + 1)
-    model.parent_tables = seat(model.customers.astype(np.int64), np.full(len(words), new), PARENT_DISCOUNT, np.random.default_rng(2))
-    model.all_customers = model.customers.sum() + rest["customers"]
-    model.all_tables = model.parent_tables.sum() + rest["tables"]
-
-    learned = spark.sparkContext.broadcast(model)
-    scored = score_tokens(deal(docs, learned, buckets), learned).groupBy("chunk").applyInArrow(add_up, RESULT)
+    dealt = deal(docs, vocabulary, buckets)
+    totals = (dealt.groupBy("bucket").applyInArrow(count_tables(vocabulary), TOTALS)
+              .groupBy("sweep", "place").agg(F.sum("tables").alias("tables"), F.sum("customers").alias("customers"))
+              .agg(F.collect_list(F.struct("sweep", "place", "tables", "customers")).alias("totals"))
+              .select("totals", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket")).groupBy("bucket"))
+    both = dealt.groupBy("bucket").cogroup(totals)
+    moved = both.applyInArrow(move_to_contexts(vocabulary, buckets), MOVED)
+    scored = (both.applyInArrow(score_frequent(vocabulary), SUMS).union(moved.groupBy("target").applyInArrow(score_others, SUMS))
+              .groupBy("chunk").applyInArrow(add_up, RESULT))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
