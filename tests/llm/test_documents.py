@@ -251,7 +251,7 @@ def test_probabilities_of_all_words_add_up(spark, shared):
     docs = spark.createDataFrame(learn + [(i, text, True) for i, text in enumerate(texts)], "doc_id long, text string, held_out boolean")
     chance = {texts[r["doc_id"]]: 10 ** r["score"] for r in pitman_yor.score_documents(docs, shared).collect() if r["doc_id"] is not None}
     table = np.array([[chance[""], *[1.0] * len(known)], *([chance[v], *(chance[f"{v} {w}"] / chance[w] for w in known)] for v in known)])
-    assert abs(max(np.linalg.eigvals(table).real) - 1) < 1e-9
+    assert abs(max(np.linalg.eigvals(table).real) - 1) < 1e-6
 
 
 def test_rare_words_predict_the_word_after_them(spark):

@@ -45,16 +45,16 @@ RARE, HELD_OUT = 0xFFFF, 0x8000
 HEADER = "doc_ids array<long>, held_out array<boolean>, tokens array<int>"
 DEALT = f"bucket int, chunk long, words array<long>, sizes array<int>, places binary, contexts binary, docs binary, {HEADER}"
 TOTALS = "sweep int, place int, tables long, customers long"
-MOVED = "target int, contexts array<long>, seen array<int>, parent array<double>, sizes array<int>, chunks array<long>, docs array<short>"
-SUMS = f"chunk long, doc array<short>, known array<int>, base array<double>, score array<double>, {HEADER}"
+MOVED = "target int, contexts array<long>, seen array<int>, parent array<float>, sizes array<int>, chunks array<long>, docs array<short>"
+SUMS = f"chunk long, doc array<short>, unknown array<int>, base array<double>, score array<float>, {HEADER}"
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 HEADER_FIELDS = [("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("tokens", pa.list_(pa.int32()))]
 DEALT_SCHEMA = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("words", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())),
                           ("places", pa.binary()), ("contexts", pa.binary()), ("docs", pa.binary()), *HEADER_FIELDS])
-MOVED_SCHEMA = pa.schema([("target", pa.int32()), ("contexts", pa.list_(pa.int64())), ("seen", pa.list_(pa.int32())), ("parent", pa.list_(pa.float64())),
+MOVED_SCHEMA = pa.schema([("target", pa.int32()), ("contexts", pa.list_(pa.int64())), ("seen", pa.list_(pa.int32())), ("parent", pa.list_(pa.float32())),
                           ("sizes", pa.list_(pa.int32())), ("chunks", pa.list_(pa.int64())), ("docs", pa.list_(pa.int16()))])
-SUMS_SCHEMA = pa.schema([("chunk", pa.int64()), ("doc", pa.list_(pa.int16())), ("known", pa.list_(pa.int32())), ("base", pa.list_(pa.float64())),
-                         ("score", pa.list_(pa.float64())), *HEADER_FIELDS])
+SUMS_SCHEMA = pa.schema([("chunk", pa.int64()), ("doc", pa.list_(pa.int16())), ("unknown", pa.list_(pa.int32())), ("base", pa.list_(pa.float64())),
+                         ("score", pa.list_(pa.float32())), *HEADER_FIELDS])
 
 
 def token_codes(text: str | None) -> np.ndarray:
@@ -136,6 +136,10 @@ def flat(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
+def home(codes: np.ndarray, buckets: int) -> np.ndarray:
+    return (codes >> np.uint64(16)) % np.uint64(buckets)
+
+
 def deal(docs: DataFrame, vocabulary, buckets: int) -> DataFrame:
     """Tokens of ``doc_id, text, held_out`` by bucket: few rows with compact arrays.
 
@@ -147,10 +151,9 @@ def deal(docs: DataFrame, vocabulary, buckets: int) -> DataFrame:
         doc = np.repeat((np.arange(len(texts)) | np.where(held, HELD_OUT, 0)).astype(np.uint16), sizes)
         before = np.concatenate([[np.uint64(END)], codes[:-1]])  # a text begins after an end
         place = frequent.find(before).astype(np.uint16)
-        spread = np.where(frequent.find(codes) != RARE, before * MULTIPLIER, np.uint64(0))
-        bucket = ((codes ^ spread) >> np.uint64(16)) % np.uint64(buckets)
-        order = np.argsort(codes)
-        order = order[np.argsort(bucket[order], kind="stable")]
+        spread = np.where(place == RARE, before, codes ^ (before * MULTIPLIER))
+        bucket = home(np.where(frequent.find(codes) != RARE, spread, codes), buckets)
+        order = np.lexsort((before, codes, bucket))  # equal values side by side take less room
         codes, doc, before, place, bucket = codes[order], doc[order], before[order], place[order], bucket[order]
         header = {"doc_ids": ids, "held_out": held, "tokens": sizes}
         bounds = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(codes))
@@ -273,9 +276,9 @@ def score_frequent(vocabulary):
         scores[known] = np.log10(chance / SWEEPS)
         total = lambda values, at: np.bincount(bucket.slot, values[at], len(bucket.doc))
         starts = np.searchsorted(bucket.row, np.arange(rows.num_rows))
-        return pa.Table.from_arrays([rows["chunk"], lists(bucket.doc, starts), lists(total(bucket.counts > 0, bucket.word_at).astype(np.int32), starts),
+        return pa.Table.from_arrays([rows["chunk"], lists(bucket.doc, starts), lists(total(bucket.counts == 0, bucket.word_at).astype(np.int32), starts),
                                      lists(total(np.log10(vocabulary.value.share(bucket.counts)), bucket.word_at), starts),
-                                     lists(total(scores, bucket.pair_at), starts), *(rows[name] for name, _ in HEADER_FIELDS)], schema=SUMS_SCHEMA)
+                                     lists(total(scores, bucket.pair_at).astype(np.float32), starts), *(rows[name] for name, _ in HEADER_FIELDS)], schema=SUMS_SCHEMA)
 
     return run
 
@@ -287,9 +290,9 @@ def move_to_contexts(vocabulary, buckets: int):
             return MOVED_SCHEMA.empty_table()
         bucket = Bucket(key[0].as_py(), rows, vocabulary.value)
         parent = sum(parent for _, _, parent in bucket.chances(totals)) / SWEEPS
-        target = (bucket.context >> np.uint64(20)) % np.uint64(buckets)
+        target = home(bucket.context, buckets)
         pairs = np.flatnonzero(bucket.place == RARE)
-        pairs = pairs[np.argsort(target[pairs], kind="stable")]
+        pairs = pairs[np.lexsort((bucket.context[pairs], target[pairs]))]
         rank = np.full(len(target), len(pairs))
         rank[pairs] = np.arange(len(pairs))
         tokens = np.flatnonzero(bucket.place[bucket.pair_at] == RARE)
@@ -298,7 +301,7 @@ def move_to_contexts(vocabulary, buckets: int):
         targets, starts = np.unique(target[pairs], return_index=True)
         slot, first = bucket.slot[tokens], np.append(0, np.cumsum(sizes))[starts]
         return pa.Table.from_arrays([pa.array(targets.astype(np.int32)), lists(bucket.context[pairs].view(np.int64), starts),
-                                     lists(bucket.seen[pairs].astype(np.int32), starts), lists(parent[bucket.word[pairs]], starts),
+                                     lists(bucket.seen[pairs].astype(np.int32), starts), lists(parent[bucket.word[pairs]].astype(np.float32), starts),
                                      lists(sizes.astype(np.int32), starts), lists(rows["chunk"].to_numpy()[bucket.row[slot]], first),
                                      lists(bucket.doc[slot], first)], schema=MOVED_SCHEMA)
 
@@ -308,7 +311,7 @@ def move_to_contexts(vocabulary, buckets: int):
 def score_others(key, rows):
     """Seat the customers of whole restaurants and sum up the scores of their tokens by document."""
     contexts, context = np.unique(flat(rows["contexts"]), return_inverse=True)
-    seen, parent = flat(rows["seen"]).astype(np.int64), flat(rows["parent"])
+    seen, parent = flat(rows["seen"]).astype(np.int64), flat(rows["parent"]).astype(float)
     order = np.lexsort((parent, seen, context))  # the same seats in whichever order rows arrive
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
@@ -326,7 +329,7 @@ def score_others(key, rows):
     starts = np.searchsorted(slots // HELD_OUT, np.arange(len(chunks)))
     nothing = np.zeros(len(slots))
     return pa.Table.from_arrays([pa.array(chunks), lists((slots % HELD_OUT).astype(np.int16), starts), lists(nothing.astype(np.int32), starts),
-                                 lists(nothing, starts), lists(np.bincount(slot, scores), starts),
+                                 lists(nothing, starts), lists(np.bincount(slot, scores).astype(np.float32), starts),
                                  *(pa.nulls(len(chunks), kind) for _, kind in HEADER_FIELDS)], schema=SUMS_SCHEMA)
 
 
@@ -335,7 +338,8 @@ def add_up(rows: pa.Table) -> pa.Table:
     doc_ids, held_out, tokens = (rows[name].combine_chunks().flatten() for name, _ in HEADER_FIELDS)
     doc = flat(rows["doc"])
     total = lambda name: np.bincount(doc, flat(rows[name]), len(doc_ids))
-    return pa.table({"doc_id": doc_ids, "held_out": held_out, "n_tokens": tokens.cast(pa.int64()), "n_known": total("known").astype(np.int64),
+    return pa.table({"doc_id": doc_ids, "held_out": held_out, "n_tokens": tokens.cast(pa.int64()),
+                     "n_known": tokens.to_numpy() - total("unknown").astype(np.int64),
                      "base_score": total("base"), "score": total("score")})
 
 
