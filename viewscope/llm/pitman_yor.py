@@ -165,19 +165,19 @@ def deal(docs: DataFrame, vocabulary, buckets: int) -> DataFrame:
 
     def run(batches):
         # Task and running number tell chunks apart, also those with equal documents.
-        chunk = TaskContext.get().partitionId() << 32
+        chunk, texts, ids, held, size = TaskContext.get().partitionId() << 32, [], [], [], 0
+        batch_of = lambda: pa.RecordBatch.from_pylist(list(send(chunk, texts, ids, held, vocabulary.value)), schema=DEALT_SCHEMA)
         for batch in batches:
-            texts, ids, held, size = [], [], [], 0
-            rows = list(zip(batch.column("text"), batch.column("doc_id").to_pylist(), batch.column("held_out").to_pylist()))
-            for i, (text, doc_id, out) in enumerate(rows):
+            for text, doc_id, out in zip(batch.column("text"), batch.column("doc_id").to_pylist(), batch.column("held_out").to_pylist()):
                 texts.append(token_codes(text.as_py()))
                 ids.append(doc_id)
                 held.append(out)
                 size += len(texts[-1])
-                if size >= CHUNK_TOKENS or len(texts) == CHUNK_DOCS or i == len(rows) - 1:
-                    yield pa.RecordBatch.from_pylist(list(send(chunk, texts, ids, held, vocabulary.value)), schema=DEALT_SCHEMA)
-                    texts, ids, held, size = [], [], [], 0
-                    chunk += 1
+                if size >= CHUNK_TOKENS or len(texts) == CHUNK_DOCS:
+                    yield batch_of()
+                    chunk, texts, ids, held, size = chunk + 1, [], [], [], 0
+        if texts:
+            yield batch_of()
 
     return docs.mapInArrow(run, DEALT)
 
@@ -185,7 +185,7 @@ def deal(docs: DataFrame, vocabulary, buckets: int) -> DataFrame:
 class Bucket:
     """The tokens of one bucket: distinct words, and pairs of a word and its context.
 
-    A slot is a document of a dealt row; ``slot``, ``pair_at`` and ``word_at`` belong to tokens.
+    ``pair_at`` has the pair of each token, ``word`` the word of each pair.
     """
 
     def __init__(self, key: int, rows: pa.Table, vocabulary: Vocabulary):
@@ -196,16 +196,18 @@ class Bucket:
         before = np.empty(len(codes), np.uint64)
         before[place == RARE] = joined("contexts", np.uint64)
         before[place != RARE] = vocabulary.words[place[place != RARE]]
-        row = np.repeat(np.arange(rows.num_rows), [len(d) // 2 for d in rows["docs"].to_pylist()])
-        slots, self.slot = np.unique(row * HELD_OUT + doc % HELD_OUT, return_inverse=True)
-        self.row, self.doc = slots // HELD_OUT, (slots % HELD_OUT).astype(np.int16)
+        self.rows, self.doc = rows, (doc % HELD_OUT).astype(np.int16)
         _, first, self.pair_at = np.unique((codes * MULTIPLIER) ^ (before >> np.uint64(1)), return_index=True, return_inverse=True)
         self.context, self.place = before[first], place[first].astype(np.int64)
         self.seen = np.bincount(self.pair_at[doc < HELD_OUT], minlength=len(first))
         words, self.word = np.unique(codes[first], return_inverse=True)
-        self.word_at, self.frequent = self.word[self.pair_at], vocabulary.find(words)
+        self.frequent = vocabulary.find(words)
         self.counts = self.with_frequent(np.bincount(self.word, self.seen, len(words)), vocabulary.counts)
 
+    def row(self) -> np.ndarray:
+        """The dealt row of each token."""
+        return np.repeat(np.arange(self.rows.num_rows), [len(docs) // 2 for docs in self.rows["docs"].to_pylist()])
+
     def with_frequent(self, own: np.ndarray, shared: np.ndarray) -> np.ndarray:
         """``own`` values of words, but ``shared`` ones of frequent words, whose customers sit in many buckets."""
         known = self.frequent != RARE
@@ -274,11 +276,12 @@ def score_frequent(vocabulary):
             chance += (seen - DISCOUNT * tables[known] + back) / (STRENGTH + vocabulary.value.counts[place])
         scores = np.zeros(len(known))
         scores[known] = np.log10(chance / SWEEPS)
-        total = lambda values, at: np.bincount(bucket.slot, values[at], len(bucket.doc))
-        starts = np.searchsorted(bucket.row, np.arange(rows.num_rows))
-        return pa.Table.from_arrays([rows["chunk"], lists(bucket.doc, starts), lists(total(bucket.counts == 0, bucket.word_at).astype(np.int32), starts),
-                                     lists(total(np.log10(vocabulary.value.share(bucket.counts)), bucket.word_at), starts),
-                                     lists(total(scores, bucket.pair_at).astype(np.float32), starts), *(rows[name] for name, _ in HEADER_FIELDS)], schema=SUMS_SCHEMA)
+        slots, slot = np.unique(bucket.row() * HELD_OUT + bucket.doc, return_inverse=True)
+        starts = np.searchsorted(slots // HELD_OUT, np.arange(rows.num_rows))
+        total = lambda values: np.bincount(slot, values[bucket.pair_at], len(slots))
+        return pa.Table.from_arrays([rows["chunk"], lists((slots % HELD_OUT).astype(np.int16), starts), lists(total((bucket.counts == 0)[bucket.word]).astype(np.int32), starts),
+                                     lists(total(np.log10(vocabulary.value.share(bucket.counts))[bucket.word]), starts),
+                                     lists(total(scores).astype(np.float32), starts), *(rows[name] for name, _ in HEADER_FIELDS)], schema=SUMS_SCHEMA)
 
     return run
 
@@ -299,11 +302,11 @@ def move_to_contexts(vocabulary, buckets: int):
         tokens = tokens[np.argsort(rank[bucket.pair_at[tokens]], kind="stable")]
         sizes = np.bincount(rank[bucket.pair_at[tokens]], minlength=len(pairs))
         targets, starts = np.unique(target[pairs], return_index=True)
-        slot, first = bucket.slot[tokens], np.append(0, np.cumsum(sizes))[starts]
+        first = np.append(0, np.cumsum(sizes))[starts]
         return pa.Table.from_arrays([pa.array(targets.astype(np.int32)), lists(bucket.context[pairs].view(np.int64), starts),
                                      lists(bucket.seen[pairs].astype(np.int32), starts), lists(parent[bucket.word[pairs]].astype(np.float32), starts),
-                                     lists(sizes.astype(np.int32), starts), lists(rows["chunk"].to_numpy()[bucket.row[slot]], first),
-                                     lists(bucket.doc[slot], first)], schema=MOVED_SCHEMA)
+                                     lists(sizes.astype(np.int32), starts), lists(rows["chunk"].to_numpy()[bucket.row()[tokens]], first),
+                                     lists(bucket.doc[tokens], first)], schema=MOVED_SCHEMA)
 
     return run
 
