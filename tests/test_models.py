@@ -93,3 +93,21 @@ def test_artefacts_follow_changed_input(spark, tmp_path):
     targets.to_parquet(f"{folder}/viewer_targets.parquet", index=False)
     after = {r["age_class"]: r["n_viewers"] for r in class_weights(spark, folder).collect()}
     assert after == {3 - c: n for c, n in before.items()}
+
+
+def test_only_the_smaller_child_is_summed(planted, monkeypatch):
+    """Beyond the root, at most half of a tree's rows are added up at each level; trees match a plain search."""
+    summed, plain = [], boosting.histograms
+    monkeypatch.setattr(boosting, "histograms", lambda *a: summed.append(len(a[2])) or plain(*a))
+    random = np.random.default_rng(3)
+    columns, slopes = random.integers(0, 6, (3, 400)), random.normal(size=(1, 400))
+    tree, leaf = boosting.grow(columns, slopes, np.ones((1, 400)), 4)
+    assert summed[0] == 400 and len(summed) > 1 and all(n <= 200 for n in summed[1:])
+
+    def gain(rows: np.ndarray) -> float:
+        return slopes[0, rows].sum()**2 / (rows.sum() + boosting.PENALTY)
+
+    for node in np.unique(leaf):
+        assert tree["value"][node] == pytest.approx(-slopes[0, leaf[0] == node].sum() / ((leaf[0] == node).sum() + boosting.PENALTY))
+    best = max(gain(column <= b) + gain(column > b) for column in columns for b in range(5))
+    assert tree["gain"][0] == pytest.approx(best - gain(np.full(400, True)))
