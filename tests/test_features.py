@@ -68,3 +68,13 @@ def test_scoring_feature_table_uses_training_fill_values(spark):
     assert all(nulls[c] == 0 or fill[c] is None for c in VF.FEATURE_COLUMNS)
     viewers = scoring.select("viewer_uid").distinct().count()
     assert viewers == scoring.count() > 0
+
+
+def test_title_words_are_counted_where_they_are_spread(spark):
+    """Between spreading the words of titles and choosing the commonest, no rows are sent (plays are made up)."""
+    plays = spark.createDataFrame([(1, 7, 10), (2, 7, 11), (3, 7, 10), (4, 8, 11)], "event_seq long, viewer_uid long, video_id long")
+    lemmas = spark.createDataFrame([(10, ["кот", "дом"]), (11, ["дом"])], "video_id long, lemmas array<string>")
+    top = VF.top_terms(plays, lemmas, 2)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate")]
+    assert sorted(map(tuple, top.collect())) == [(7, "дом", "кот"), (8, "дом", "none")]
