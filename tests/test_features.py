@@ -78,3 +78,10 @@ def test_title_words_are_counted_where_they_are_spread(spark):
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[:plan.index("Generate")]
     assert sorted(map(tuple, top.collect())) == [(7, "дом", "кот"), (8, "дом", "none")]
+
+
+def test_watch_summary_moves_no_text(spark, sf001, capsys):
+    """Regions and client fields would take most of the memory, and the summary has no use for them."""
+    FT.viewer_watch_summary(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "total_watchtime" in plan and "region" not in plan and "ua_os" not in plan
