@@ -54,6 +54,16 @@ def test_search_scores_each_iteration_count_like_a_fit_of_its_own(spark, planted
     assert abs(np.mean(alone) - results[0]["mean_accuracy"]) < 1e-9
 
 
+def test_models_of_all_rows_come_with_the_search(spark, planted):
+    """One job fits them beside the folds; cut to fewer iterations they equal fits of their own."""
+    frame = planted.assign(label=planted["age"])
+    grid = {"iterations": [3, 8], "learning_rate": [0.3], "depth": [2, 3]}
+    fits = boosting.grid_fits(spark, frame, 4, grid, range(-1, 3)).cache()
+    assert boosting.grid_scores(fits, grid) == boosting.grid_search(spark, frame, 4, grid, 3)
+    whole = boosting.shortened(fits.where("fold = -1 AND depth = 3"), 3).collect()
+    assert [r["model"] for r in whole] == [r["model"] for r in boosting.fit_each(spark, frame, 4, [(-1, 3, 0.3, 3)]).collect()]
+
+
 def test_saved_encoder_covers_rare_and_unseen_values(spark, planted):
     frame = planted.assign(label=planted["male"])
     model = json.loads(boosting.fit_each(spark, frame, 2, [(-1, 3, 0.1, 2)]).first()["model"])
