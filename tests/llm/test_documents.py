@@ -264,3 +264,14 @@ def test_rare_words_predict_the_word_after_them(spark):
     for shared in (0, 100, 50_000):
         scores = {r["doc_id"]: r["score"] for r in pitman_yor.score_documents(docs, shared).collect()}
         assert scores[1000] > scores[1001] + 50
+
+
+def test_dealt_tokens_are_packed(spark):
+    """What is sent for each token takes much less than its numbers do (texts are made up)."""
+    pick, words = random.Random(3), [f"w{i}" for i in range(200)]
+    texts = [" ".join(pick.choices(words, [1 / (i + 1) for i in range(200)], k=1000)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "false AS held_out").coalesce(1)
+    codes, counts = np.unique(np.concatenate([pitman_yor.token_codes(text) for text in texts]), return_counts=True)
+    vocabulary = spark.sparkContext.broadcast(pitman_yor.Vocabulary(codes, counts, int(counts.sum()), len(codes)))
+    sent = pitman_yor.deal(docs, vocabulary, 1).selectExpr("sum(length(places) + length(docs) + length(contexts))").first()[0]
+    assert sent < 0.7 * 4 * counts.sum()

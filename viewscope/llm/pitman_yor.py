@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -136,6 +137,17 @@ def flat(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Compressed ``values``: numbers that differ but are unevenly spread, which shuffles alone don't make smaller."""
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(column: pa.ChunkedArray, sizes: np.ndarray, kind: type) -> np.ndarray:
+    """All values of a column of packed arrays with ``sizes`` values each."""
+    parts = (pa.decompress(part, int(n) * np.dtype(kind).itemsize, "zstd", asbytes=True) for part, n in zip(column.to_pylist(), sizes))
+    return np.frombuffer(b"".join(parts), kind)
+
+
 def home(codes: np.ndarray, buckets: int) -> np.ndarray:
     return (codes >> np.uint64(16)) % np.uint64(buckets)
 
@@ -159,8 +171,8 @@ def deal(docs: DataFrame, vocabulary, buckets: int) -> DataFrame:
         bounds = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(codes))
         for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
             words, n = np.unique(codes[a:b], return_counts=True)
-            yield {"bucket": int(bucket[a]), "chunk": chunk, "words": words.view(np.int64), "sizes": n.astype(np.int32), "places": place[a:b].tobytes(),
-                   "contexts": before[a:b][place[a:b] == RARE].tobytes(), "docs": doc[a:b].tobytes()} | header
+            yield {"bucket": int(bucket[a]), "chunk": chunk, "words": words.view(np.int64), "sizes": n.astype(np.int32), "places": packed(place[a:b]),
+                   "contexts": packed(before[a:b][place[a:b] == RARE]), "docs": packed(doc[a:b])} | header
             header = {}
 
     def run(batches):
@@ -189,14 +201,15 @@ class Bucket:
     """
 
     def __init__(self, key: int, rows: pa.Table, vocabulary: Vocabulary):
-        self.key, self.vocabulary = key, vocabulary
+        self.key, self.rows, self.vocabulary = key, rows, vocabulary
         codes = np.repeat(flat(rows["words"]).view(np.uint64), flat(rows["sizes"]))
-        joined = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
-        place, doc = joined("places", np.uint16), joined("docs", np.uint16)
+        self.sizes = np.bincount(pc.list_parent_indices(rows["sizes"].combine_chunks()), flat(rows["sizes"]), rows.num_rows).astype(np.int64)
+        place, doc = (unpacked(rows[name], self.sizes, np.uint16) for name in ("places", "docs"))
         before = np.empty(len(codes), np.uint64)
-        before[place == RARE] = joined("contexts", np.uint64)
+        rare = np.bincount(self.row()[place == RARE], minlength=rows.num_rows)
+        before[place == RARE] = unpacked(rows["contexts"], rare, np.uint64)
         before[place != RARE] = vocabulary.words[place[place != RARE]]
-        self.rows, self.doc = rows, (doc % HELD_OUT).astype(np.int16)
+        self.doc = (doc % HELD_OUT).astype(np.int16)
         _, first, self.pair_at = np.unique((codes * MULTIPLIER) ^ (before >> np.uint64(1)), return_index=True, return_inverse=True)
         self.context, self.place = before[first], place[first].astype(np.int64)
         self.seen = np.bincount(self.pair_at[doc < HELD_OUT], minlength=len(first))
@@ -206,7 +219,7 @@ class Bucket:
 
     def row(self) -> np.ndarray:
         """The dealt row of each token."""
-        return np.repeat(np.arange(self.rows.num_rows), [len(docs) // 2 for docs in self.rows["docs"].to_pylist()])
+        return np.repeat(np.arange(self.rows.num_rows), self.sizes)
 
     def with_frequent(self, own: np.ndarray, shared: np.ndarray) -> np.ndarray:
         """``own`` values of words, but ``shared`` ones of frequent words, whose customers sit in many buckets."""
