@@ -121,3 +121,18 @@ def test_only_the_smaller_child_is_summed(planted, monkeypatch):
         assert tree["value"][node] == pytest.approx(-slopes[0, leaf[0] == node].sum() / ((leaf[0] == node).sum() + boosting.PENALTY))
     best = max(gain(column <= b) + gain(column > b) for column in columns for b in range(5))
     assert tree["gain"][0] == pytest.approx(best - gain(np.full(400, True)))
+
+
+def test_classes_share_one_tree(planted, monkeypatch):
+    """Four classes sum no more rows than one; each leaf holds a value of its own for every class."""
+    summed, plain = [], boosting.histograms
+    monkeypatch.setattr(boosting, "histograms", lambda *a: summed.append(len(a[2])) or plain(*a))
+    random = np.random.default_rng(5)
+    columns, slopes, curves = random.integers(0, 6, (3, 400)), random.normal(size=(4, 400)), random.random((4, 400))
+    tree, places = boosting.grow(columns, slopes, curves, 4)
+    assert summed[0] == 400 and len(summed) > 1 and all(n <= 200 for n in summed[1:])
+    found = boosting.tree_values(tree, 4, columns.T)
+    assert (found == np.array(tree["value"])[places]).all()
+    for leaf in np.unique(places[0]):
+        rows = places[0] == leaf
+        assert found[:, rows] == pytest.approx((-slopes[:, rows].sum(1) / (curves[:, rows].sum(1) + boosting.PENALTY))[:, None].repeat(rows.sum(), 1))
