@@ -8,7 +8,9 @@ import pytest
 
 from tests.conftest import data_root
 from tests.helpers import assert_same
+from viewscope.operators.events import valid_events
 from viewscope.plans import staging as S
+from viewscope.plans.common import inputs
 
 CASES = [
     (S.ingest_watch_log, S.INGEST_WATCH_LOG_SQL),
@@ -33,3 +35,14 @@ CASES = [
 def test_job_matches_reference_sql(spark, job, sql, folder):
     data_dir = os.path.join(data_root(), folder)
     assert_same(job(spark, data_dir), sql, data_dir)
+
+
+def plan_of(df) -> str:
+    """The physical plan, what runs first in its last lines."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_are_removed_only_after_rows_are_dealt(spark, sf001):
+    """Removing them in each part of the log as well would sort all of it once more."""
+    plan = plan_of(valid_events(inputs(spark, sf001).watch_events))
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
