@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_root
@@ -11,6 +12,7 @@ from tests.helpers import assert_same
 from viewscope.operators.events import valid_events
 from viewscope.plans import staging as S
 from viewscope.plans.common import inputs
+from viewscope.sources.staging import write_table
 
 CASES = [
     (S.ingest_watch_log, S.INGEST_WATCH_LOG_SQL),
@@ -46,3 +48,9 @@ def test_copies_are_removed_only_after_rows_are_dealt(spark, sf001):
     """Removing them in each part of the log as well would sort all of it once more."""
     plan = plan_of(valid_events(inputs(spark, sf001).watch_events))
     assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_stored_tables_are_packed_well(spark, tmp_path):
+    path = write_table(spark.range(10), f"{tmp_path}/numbers")
+    file = next(tmp_path.glob("numbers/*.parquet"))
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD" and spark.read.parquet(path).count() == 10
