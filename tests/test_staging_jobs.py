@@ -50,6 +50,12 @@ def test_copies_are_removed_only_after_rows_are_dealt(spark, sf001):
     assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
 
 
+def test_labelled_viewers_leave_before_plays_are_sent(spark, sf001, monkeypatch):
+    monkeypatch.setattr(S, "stage", lambda spark, df, name: df)
+    plan = plan_of(S.clean_scoring_events(spark, sf001))
+    assert plan.index("LeftAnti") > plan.index("Exchange hashpartitioning(event_seq")
+
+
 def test_stored_tables_are_packed_well(spark, tmp_path):
     path = write_table(spark.range(10), f"{tmp_path}/numbers")
     file = next(tmp_path.glob("numbers/*.parquet"))
